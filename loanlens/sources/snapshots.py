@@ -20,7 +20,7 @@ MONTH = "snapshot_date"
 def _months_present(df: DataFrame, month_col: str) -> set:
     # Month keys only: Catalyst prunes this to the month column, and the
     # result has one row per month, so it is small by construction.
-    return {r[0] for r in df.select(month_col).distinct().collect()}
+    return {str(r[0]) for r in df.select(month_col).distinct().collect()}
 
 
 def _clear_months(spark: SparkSession, df: DataFrame, path: str, month_col: str, months) -> None:
@@ -64,7 +64,7 @@ def write_snapshots(
     that has no rows in ``df`` is replaced by an empty month.
     """
     spark = df.sparkSession
-    months = set(months) if months is not None else None
+    months = {str(m) for m in months} if months is not None else None
     if months is not None:
         df = df.where(F.col(month_col).isin(sorted(months)))
     (
