@@ -3,7 +3,8 @@
 Jobs that land tables (bronze, silver, gold, monitoring) write below a shared
 folder every executor can reach.  The cluster names that folder in
 ``spark.checkpoint.dir``; the same folder backs ``DataFrame.checkpoint()``,
-which the iterative jobs use to cut lineage.  Nothing here falls back to a
+which the iterative jobs use to cut lineage.  When it is unset the session's
+``spark.sql.warehouse.dir`` is used.  Nothing here falls back to a
 machine-local temporary folder.
 """
 
@@ -21,9 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder every executor can reach"
-        )
+        # The session's table location is the other shared folder a cluster names.
+        found = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not found:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return found.rstrip("/")
 
 
