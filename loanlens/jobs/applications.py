@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import encode
 from loanlens.plans import applications, inputs, silver
 from loanlens.sources import feeds, warehouse
 
@@ -53,7 +52,7 @@ def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold features per customer and application month."""
     fin_feed = feeds.read_feed(spark, data_dir, "fin")
-    vocab = encode.sorted_tokens(silver.loan_type_counts(fin_feed))
+    vocab = silver.loan_types_present(fin_feed)
     return applications.feature_store(
         inputs.silver_attributes(spark, data_dir, keep=LINEAGE),
         silver.clean_financials(fin_feed, keep=LINEAGE),

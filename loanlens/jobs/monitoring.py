@@ -47,6 +47,11 @@ def psi_between_months(
     return monitoring.psi_between_months(_preds(spark, data_dir), baseline, current)
 
 
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score distribution of the newest scored month in 20 equal bins, banded by risk."""
+    return monitoring.score_histogram(_preds(spark, data_dir))
+
+
 def scored_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored month with the previous month that has scores."""
     return monitoring.scored_month_pairs(inputs.scores(spark, data_dir))

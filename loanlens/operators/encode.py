@@ -68,8 +68,10 @@ def one_hot(df: DataFrame, vocabulary: dict[str, list[tuple[str, str]]], drop_so
 
 
 def sorted_tokens(tokens: DataFrame, col: str = "loan_type", max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct tokens in code-point order, for naming count columns."""
-    rows = tokens.select(col).distinct().limit(max_levels + 1).collect()
+    """Distinct tokens of a token column (or of an array column) in code-point order."""
+    field = tokens.schema[col].dataType
+    values = tokens.select(F.explode(col).alias(col)) if field.typeName() == "array" else tokens.select(col)
+    rows = values.distinct().limit(max_levels + 1).collect()
     if len(rows) > max_levels:
         raise ValueError(f"more than {max_levels} distinct tokens; supply a fixed vocabulary instead")
     return sorted(r[0] for r in rows)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import bands
 from loanlens.operators import metrics, psi
+from loanlens.operators.histogram import equal_width_histogram
 from loanlens.operators.versions import distinct_apart_from, greatest_per_key
 from loanlens.plans import ledger
 
@@ -264,6 +265,18 @@ def replay_states(preds: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def latest_month(preds: DataFrame) -> DataFrame:
+    """All rows of the newest scored month (semi-join with the one-row maximum)."""
+    newest = preds.agg(F.max(MONTH).alias(MONTH))
+    return preds.join(newest, MONTH, "left_semi")
+
+
+def score_histogram(preds: DataFrame, bins: int = 20) -> DataFrame:
+    """The newest month's scores in equal-width bins over its observed range, banded by left edge."""
+    hist = equal_width_histogram(latest_month(preds).select(MONTH, "probability"), MONTH, "probability", bins)
+    return hist.select("bin", "left_edge", "right_edge", "n", bands.score_band("left_edge").alias("band"))
+
+
 # --- stored-log views ---------------------------------------------------------------------
 
 

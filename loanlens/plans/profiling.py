@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.histogram import equal_width_histogram
 from loanlens.operators.ordering import global_row_number
 from loanlens.operators.quantiles import to_long
 from loanlens.operators.versions import least_per_key, nulls_last
@@ -106,28 +107,45 @@ def variance_filter(frame: DataFrame, cols: list[str] = NUMERIC, threshold: floa
     )
 
 
-def correlation_filter(frame: DataFrame, cols: list[str] = NUMERIC, threshold: float = 0.85) -> DataFrame:
-    """Drop a column when any earlier column (kept or not) has |r| strictly above ``threshold``."""
-    z = zero_filled(frame, cols)
+def pairwise_correlations(z: DataFrame, cols: list[str]) -> DataFrame:
+    """(i, j, r) for every pair of columns i < j (1-based positions), in two passes.
+
+    The first pass fetches the column means (one scalar per column); the second
+    sums centred products, which is both numerically stable and a plain sum per
+    pair.  r is NULL when either column is constant.
+    """
+    means = z.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    dev = {c: F.col(c) - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
     pairs = [(i, j) for j in range(len(cols)) for i in range(j)]
-    one = z.agg(*[_pearson(cols[i], cols[j]).alias(f"r_{i}_{j}") for i, j in pairs])
+    sums = z.agg(
+        *[F.sum(dev[c] * dev[c]).alias(f"s{k}") for k, c in enumerate(cols)],
+        *[F.sum(dev[cols[i]] * dev[cols[j]]).alias(f"p{i}_{j}") for i, j in pairs],
+    )
     entries = F.array(
         *[
-            F.struct(F.lit(j + 1).alias("position"), F.lit(cols[j]).alias("column_name"), F.col(f"r_{i}_{j}").alias("r"))
+            F.struct(
+                F.lit(i + 1).alias("i"),
+                F.lit(j + 1).alias("j"),
+                F.try_divide(F.col(f"p{i}_{j}"), F.sqrt(F.col(f"s{i}") * F.col(f"s{j}"))).alias("r"),
+            )
             for i, j in pairs
         ]
     )
-    long = one.select(F.inline(entries)).where(F.col("r").isNotNull() & ~F.isnan("r"))
-    per_col = long.groupBy("position").agg(F.max(F.abs("r")).alias("max_abs_r"))
-    names = one.select(
-        F.inline(F.array(*[F.struct(F.lit(j + 1).alias("position"), F.lit(c).alias("column_name")) for j, c in enumerate(cols)]))
-    )
+    return sums.select(F.inline(entries))
+
+
+def correlation_filter(frame: DataFrame, cols: list[str] = NUMERIC, threshold: float = 0.85) -> DataFrame:
+    """Drop a column when any earlier column (kept or not) has |r| strictly above ``threshold``."""
+    z = zero_filled(frame, cols)
+    long = pairwise_correlations(z, cols).where(F.col("r").isNotNull() & ~F.isnan("r"))
+    per_col = long.groupBy(F.col("j").alias("position")).agg(F.max(F.abs("r")).alias("max_abs_r"))
+    names = z.sparkSession.createDataFrame(list(enumerate(cols, start=1)), "position int, column_name string")
     out = names.join(per_col, "position", "left")
     return out.select(
         "column_name",
         F.col("position").cast("int").alias("position"),
         "max_abs_r",
-        ~F.coalesce(F.col("max_abs_r") > threshold, F.lit(False)).alias("kept"),
+        (~F.coalesce(F.col("max_abs_r") > threshold, F.lit(False))).alias("kept"),
     )
 
 
@@ -144,43 +162,6 @@ def rate_by_indicator(frame: DataFrame, col: str = "credit_mix") -> DataFrame:
     ).where(F.col(col).isNotNull())
 
 
-def equal_width_histogram(values: DataFrame, by: str, value: str, bins: int) -> DataFrame:
-    """Equal-width histogram per group over the group's own range, empty bins included.
-
-    Bin k holds lo + (k-1)w <= x < lo + kw, the last bin also holds the maximum;
-    a constant group spans lo - 0.5 to hi + 0.5.  Edges are lo + k * w.
-    """
-    v = values.where(F.col(value).isNotNull())
-    stats = v.groupBy(by).agg(F.min(value).alias("lo0"), F.max(value).alias("hi0"), F.count(F.lit(1)).alias("cnt"))
-    stats = stats.select(
-        by,
-        "cnt",
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    inner = F.transform(F.sequence(F.lit(1), F.lit(bins - 1)), lambda k: k * F.col("w") + F.col("lo"))
-    edges = stats.select(by, inner.alias("edges"))
-    counted = (
-        v.join(edges, by)
-        .select(by, (F.size(F.filter("edges", lambda e: F.col(value) >= e)) + 1).alias("bin"))
-        .groupBy(by, "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    grid = stats.select(by, "cnt", "lo", "hi", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = grid.join(counted, [by, "bin"], "left")
-    left = (F.col("bin") - 1) * F.col("w") + F.col("lo")
-    right = F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("bin") * F.col("w") + F.col("lo"))
-    return out.select(
-        by,
-        F.col("bin").cast("int").alias("bin"),
-        left.alias("left_edge"),
-        right.alias("right_edge"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        "cnt",
-        "w",
-    )
-
-
 def class_histogram(frame: DataFrame, col: str = "outstanding_debt", bins: int = 40) -> DataFrame:
     """Density per class over each class's own range (density times width sums to 1)."""
     h = equal_width_histogram(frame.select(F.col("label").cast("int").alias("label"), col), "label", col, bins)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import delinquency as dq
 from loanlens.functions import parsing as pz
-from loanlens.operators import quantiles
+from loanlens.operators import encode, quantiles
 
 MONTH = "snapshot_date"
 
@@ -237,6 +237,12 @@ def loan_type_counts(feed: DataFrame) -> DataFrame:
     )
 
 
+def loan_types_present(feed: DataFrame) -> list[str]:
+    """Every loan type of the valid financial rows, in code-point order (the wide table's columns)."""
+    tokens = valid_month_rows(feed).select(pz.loan_type_tokens("type_of_loan").alias("t"))
+    return encode.sorted_tokens(tokens, "t")
+
+
 def loan_type_wide(feed: DataFrame, vocabulary: list[str]) -> DataFrame:
     """One row per financial row with one int count column per vocabulary token, 0 when absent."""
     rows = valid_month_rows(feed).select(

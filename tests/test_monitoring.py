@@ -120,3 +120,14 @@ def test_psi_by_month_matches_numpy_on_delivered_scores(spark, small_dir):
     assert got[months[0]] is None
     for m, v in want.items():
         assert got[m] == pytest.approx(v, abs=1e-4), m
+
+
+def test_score_histogram_matches_numpy(spark, small_dir):
+    scores = pd.read_parquet(os.path.join(small_dir, "loan_scores.parquet")).drop(columns=["scored_at"]).drop_duplicates()
+    newest = scores[scores.snapshot_date == scores.snapshot_date.max()]
+    counts, edges = np.histogram(newest.probability, bins=20)
+    df = spark.read.parquet(os.path.join(small_dir, "loan_scores.parquet"))
+    rows = monitoring.score_histogram(monitoring.predictions(df)).orderBy("bin").collect()
+    assert [r.n for r in rows] == list(counts)
+    assert [r.left_edge for r in rows] == list(edges[:-1])
+    assert sum(r.n for r in rows) == len(newest)
