@@ -3,11 +3,11 @@
 For "the mean of everything up to the anchor, inclusive" we never pair
 anchors with raw events.  Events are first reduced to one row per
 (key, date) with sums and counts (map-side combine, so a key holding a third
-of all rows becomes one row per date), then running totals are taken per key,
-and every anchor picks up the running totals of the latest date on or before
-it through a window over the union of both (an as-of join).  The work per
-key is proportional to its number of distinct dates plus anchors, never to
-dates times anchors.
+of all rows becomes one row per date); then those rows and the anchors are
+merged into one date-ordered sequence per key and a single running-sum
+window hands every anchor the totals of all dates on or before it (an as-of
+join).  The work per key is proportional to its number of distinct dates
+plus anchors, never to dates times anchors.
 """
 
 from __future__ import annotations
@@ -33,47 +33,41 @@ def history_as_of(
     totals_date: str,
     measure_cols: list[str],
 ) -> DataFrame:
-    """Attach to every anchor the running totals of ``measure_cols`` up to its date (inclusive).
+    """Attach to every anchor the totals of ``measure_cols`` over all dates up to its date (inclusive).
 
-    ``anchors`` keeps all its columns; the measures are 0 for anchors with no
-    history.  Totals rows sort before anchors on the same date, so the bound is
-    inclusive.
+    Totals rows and anchors are merged into one sequence per key, ordered by
+    date with totals before anchors on the same date; one running-sum window
+    over that sequence gives each anchor its history.  ``anchors`` keeps all
+    its columns; the measures are 0 for anchors with no history.
     """
     anchor_cols = anchors.columns
-    payload = F.struct(*[F.col(c) for c in measure_cols])
-    running = Window.partitionBy(key).orderBy(totals_date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = totals.select(
-        key,
-        totals_date,
-        *[F.sum(c).over(running).alias(c) for c in measure_cols],
-    )
-    events = cum.select(
+    anchor_type = anchors.select(F.struct(*anchor_cols).alias("a")).schema["a"].dataType
+    events = totals.select(
         F.col(key).alias("_k"),
         F.col(totals_date).alias("_d"),
         F.lit(0).alias("_kind"),
-        payload.alias("_cum"),
-        F.lit(None).cast(anchors.select(F.struct(*anchor_cols).alias("a")).schema["a"].dataType).alias("_anchor"),
+        *[F.col(c).alias(f"_m_{c}") for c in measure_cols],
+        F.lit(None).cast(anchor_type).alias("_anchor"),
     )
     marks = anchors.select(
         F.col(key).alias("_k"),
         F.col(anchor_date).alias("_d"),
         F.lit(1).alias("_kind"),
-        F.lit(None).cast(cum.select(payload.alias("p")).schema["p"].dataType).alias("_cum"),
+        *[F.lit(None).cast(totals.schema[c].dataType).alias(f"_m_{c}") for c in measure_cols],
         F.struct(*anchor_cols).alias("_anchor"),
     )
     upto = Window.partitionBy("_k").orderBy(F.col("_d").asc_nulls_first(), "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    looked_up = (
-        events.unionByName(marks)
-        .select("_kind", "_d", "_anchor", F.last("_cum", ignorenulls=True).over(upto).alias("_hist"))
-        .where(F.col("_kind") == 1)
+    merged = events.unionByName(marks).select(
+        "_kind", "_d", "_anchor", *[F.sum(f"_m_{c}").over(upto).alias(f"_h_{c}") for c in measure_cols]
     )
+    looked_up = merged.where(F.col("_kind") == 1)
     # An anchor with no date has no history by definition.
-    hist = F.when(F.col("_d").isNotNull(), F.col("_hist"))
+    has_date = F.col("_d").isNotNull()
     return looked_up.select(
         *[F.col(f"_anchor.{c}").alias(c) for c in anchor_cols],
-        *[F.coalesce(hist.getField(c), F.lit(0)).alias(c) for c in measure_cols],
+        *[F.coalesce(F.when(has_date, F.col(f"_h_{c}")), F.lit(0)).alias(c) for c in measure_cols],
     )
 
 

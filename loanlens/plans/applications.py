@@ -229,6 +229,7 @@ def feature_store(
     loan_wide: DataFrame,
     clicks: DataFrame,
     vocabulary: dict | None = None,
+    checkpoint: bool = False,
 ) -> DataFrame:
     """Point-in-time customer features per application month.
 
@@ -241,7 +242,13 @@ def feature_store(
     """
     a = latest_delivery(attr)
     f = latest_delivery(fin)
-    lt = loan_wide.dropDuplicates(KEY)
+    if "ingested_at" in loan_wide.columns:
+        lt = latest_delivery(loan_wide)
+    else:
+        lt = greatest_per_key(loan_wide, KEY, [F.col(c) for c in loan_wide.columns if c not in KEY])
+    if checkpoint:
+        # Both sides feed the fill values, the vocabulary and the join; compute them once.
+        a, f, lt = a.checkpoint(), f.checkpoint(), lt.checkpoint()
     means = monthly_means(a, f)
     base = a.join(f, KEY).join(lt, KEY)
     imputed = impute_by_month(base, means, MEAN_COLUMNS)

@@ -243,18 +243,20 @@ def loan_types_present(feed: DataFrame) -> list[str]:
     return encode.sorted_tokens(tokens, "t")
 
 
-def loan_type_wide(feed: DataFrame, vocabulary: list[str]) -> DataFrame:
+def loan_type_wide(feed: DataFrame, vocabulary: list[str], keep=None) -> DataFrame:
     """One row per financial row with one int count column per vocabulary token, 0 when absent."""
     rows = valid_month_rows(feed).select(
         "customer_id",
         pz.strict_date("snapshot_date").alias(MONTH),
         pz.token_counts(pz.loan_type_tokens("type_of_loan")).alias("tc"),
+        *_extra(feed, keep),
     )
     m = F.map_from_entries(F.col("tc"))
     return rows.select(
         "customer_id",
         MONTH,
         *[F.coalesce(F.try_element_at(m, F.lit(t)), F.lit(0)).cast("int").alias(t) for t in vocabulary],
+        *_extra(rows, keep),
     )
 
 

@@ -23,7 +23,7 @@ def _table(spark, root, name, cols=None):
 def builds(spark, tiny_dir):
     one_run = tempfile.mkdtemp(prefix="loanlens-range-")
     pipeline.build_months(spark, tiny_dir, one_run, MONTHS)
-    vocab = sorted(snapshots.read_all(spark, f"{one_run}/silver/loan_type").drop("customer_id", "snapshot_date").columns)
+    vocab = sorted(snapshots.read_all(spark, f"{one_run}/silver/loan_type").drop("customer_id", "snapshot_date", "ingested_at").columns)
     by_month = tempfile.mkdtemp(prefix="loanlens-monthly-")
     from loanlens.operators import encode
     from loanlens.plans import applications
