@@ -9,6 +9,8 @@ span the distinct scores of one month or the one-row-per-month tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,7 +149,10 @@ def approx_psi_by_month(preds: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def psi_between_months(preds: DataFrame, baseline, current) -> DataFrame:
     """PSI between two chosen scored months (B's deciles as edges); NULL when a side is empty."""
     counts = psi.score_counts(preds, MONTH, "probability")
-    pair = preds.sparkSession.range(1).select(_date(current).alias("current"), _date(baseline).alias("baseline"))
+    # A one-row relation (not projected literals), so the month joins stay equi-joins.
+    pair = preds.sparkSession.createDataFrame(
+        [(dt.date.fromisoformat(str(current)), dt.date.fromisoformat(str(baseline)))], "current date, baseline date"
+    )
     drift = psi.psi_between(counts, pair, MONTH)
     sizes = counts.groupBy(MONTH).agg(F.sum("k").alias("n"))
     nb = sizes.select(F.col(MONTH).alias("baseline"), F.col("n").alias("n_baseline"))
