@@ -22,6 +22,15 @@ _PARTS = {
     "feed_validation": [],
     "scored_month_pairs": [],
     "registry_importances": [],
+    "label_store": ["silver_ledger_lines"],
+    "first_label_per_customer": ["silver_ledger_lines"],
+    "ledger_current_state": ["silver_ledger_lines"],
+    "stream_ledger_state": ["silver_ledger_lines"],
+    "roll_rate_matrix": ["silver_ledger_lines"],
+    "score_model_audit": [],
+    "model_lookup": [],
+    "stream_click_activity": [],
+    "stream_score_monitor": [],
 }
 
 

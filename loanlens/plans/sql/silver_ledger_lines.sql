@@ -10,6 +10,8 @@ silver_ledger_lines AS (
       SELECT loan_id, customer_id, TRY_CAST(loan_start_date AS DATE) AS loan_start_date,
              coalesce(CAST(trunc(TRY_CAST(installment_num AS DOUBLE)) AS INTEGER), 0) AS mob,
              coalesce(TRY_CAST(overdue_amt AS DOUBLE), 0) AS overdue_amt,
+             coalesce(TRY_CAST(paid_amt AS DOUBLE), 0) AS paid_amt,
+             coalesce(TRY_CAST(balance AS DOUBLE), 0) AS balance,
              coalesce(CASE WHEN TRY_CAST(due_amt AS DOUBLE) <> 0
                            THEN CAST(ceil(TRY_CAST(overdue_amt AS DOUBLE) / TRY_CAST(due_amt AS DOUBLE)) AS INTEGER) END, 0)
                AS installments_missed,
