@@ -75,10 +75,11 @@ def cohort_default_rate(ledger: DataFrame, mob: int = LABEL_MOB, dpd: int = LABE
         "loan_id", "loan_start_date", "dpd", "ingested_at", "overdue_amt"
     )
     per_loan = _latest_line(at_mob, ["loan_id"])
+    # One kept line per loan, so counting lines counts distinct loans.
     return (
         per_loan.groupBy(pz.month_start("loan_start_date").alias("cohort_month"))
         .agg(
-            F.countDistinct("loan_id").alias("n_loans"),
+            F.count(F.lit(1)).alias("n_loans"),
             F.count(F.when(F.col("dpd") >= dpd, True)).alias("n_defaults"),
         )
         .select(
@@ -96,10 +97,11 @@ def vintage_curve(ledger: DataFrame, dpd: int = LABEL_DPD, max_mob: int = 10) ->
         "loan_id", "mob", "loan_start_date", "dpd", "ingested_at", "overdue_amt"
     )
     kept = _latest_line(lines, ["loan_id", "mob"])
+    # One kept line per (loan, month on book), so counting lines counts distinct loans.
     return (
         kept.groupBy(pz.month_start("loan_start_date").alias("cohort_month"), "mob")
         .agg(
-            F.countDistinct("loan_id").alias("n_loans"),
+            F.count(F.lit(1)).alias("n_loans"),
             F.count(F.when(F.col("dpd") >= dpd, True)).alias("n_30plus"),
         )
         .select(
