@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.correlation import correlation_matrix
 from loanlens.operators.histogram import equal_width_histogram
 from loanlens.operators.ordering import global_row_number
 from loanlens.operators.quantiles import to_long
@@ -108,30 +109,11 @@ def variance_filter(frame: DataFrame, cols: list[str] = NUMERIC, threshold: floa
 
 
 def pairwise_correlations(z: DataFrame, cols: list[str]) -> DataFrame:
-    """(i, j, r) for every pair of columns i < j (1-based positions), in two passes.
-
-    The first pass fetches the column means (one scalar per column); the second
-    sums centred products, which is both numerically stable and a plain sum per
-    pair.  r is NULL when either column is constant.
-    """
-    means = z.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    dev = {c: F.col(c) - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
-    pairs = [(i, j) for j in range(len(cols)) for i in range(j)]
-    sums = z.agg(
-        *[F.sum(dev[c] * dev[c]).alias(f"s{k}") for k, c in enumerate(cols)],
-        *[F.sum(dev[cols[i]] * dev[cols[j]]).alias(f"p{i}_{j}") for i, j in pairs],
-    )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("i"),
-                F.lit(j + 1).alias("j"),
-                F.try_divide(F.col(f"p{i}_{j}"), F.sqrt(F.col(f"s{i}") * F.col(f"s{j}"))).alias("r"),
-            )
-            for i, j in pairs
-        ]
-    )
-    return sums.select(F.inline(entries))
+    """(i, j, r) for every pair of columns i < j (1-based positions); r is NULL when undefined."""
+    m = correlation_matrix(z, cols)
+    rows = [(i + 1, j + 1, m[i][j]) for j in range(len(cols)) for i in range(j)]
+    # k * (k - 1) / 2 rows for k columns: the matrix, not the data.
+    return z.sparkSession.createDataFrame(rows, "i int, j int, r double")
 
 
 def correlation_filter(frame: DataFrame, cols: list[str] = NUMERIC, threshold: float = 0.85) -> DataFrame:
