@@ -136,7 +136,7 @@ def approx_psi_by_month(preds: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """PSI against the previous scored month with decile edges from a quantile sketch."""
     pairs = scored_month_pairs(preds).select(F.col(MONTH).alias("current"), F.col("previous_date").alias("baseline"))
     counts = psi.score_counts(preds, MONTH, "probability")
-    edges = psi.approx_edges(preds, MONTH, "probability", accuracy)
+    edges = psi.approx_edges(preds, MONTH, "probability", accuracy, counts)
     drift = psi.psi_between(counts, pairs, MONTH, edges=edges)
     out = pairs.join(drift, ["current", "baseline"], "left")
     return out.select(

@@ -198,9 +198,17 @@ def parse_financials(feed: DataFrame, keep=None) -> DataFrame:
     )
 
 
+# Sketch size of the approximate caps.  Spark's sketch at accuracy 100 can be a
+# full rank off on months of about fifty values, more than the 1% the caps
+# allow; accuracy 1000 keeps the rank error within 0.1%.
+CAP_SKETCH_ACCURACY = 1000
+
+
 def financial_caps(parsed: DataFrame, exact: bool = True, by: str = MONTH) -> DataFrame:
     """Per-month cap of each capped column: (month, column_name, n_values, cap, n_capped)."""
-    return quantiles.grouped_quantile(parsed, FIN_CAPPED, CAP_QUANTILE, by=by, exact=exact)
+    return quantiles.grouped_quantile(
+        parsed, FIN_CAPPED, CAP_QUANTILE, by=by, exact=exact, accuracy=CAP_SKETCH_ACCURACY
+    )
 
 
 def apply_caps(parsed: DataFrame, caps: DataFrame, by: str = MONTH) -> DataFrame:

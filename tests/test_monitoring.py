@@ -131,3 +131,31 @@ def test_score_histogram_matches_numpy(spark, small_dir):
     assert [r.n for r in rows] == list(counts)
     assert [r.left_edge for r in rows] == list(edges[:-1])
     assert sum(r.n for r in rows) == len(newest)
+
+
+def test_approx_psi_within_tolerance_and_sketch_path_runs(spark, small_dir):
+    df = monitoring.predictions(spark.read.parquet(os.path.join(small_dir, "loan_scores.parquet")))
+    exact = {r.snapshot_date: r.psi for r in monitoring.psi_by_month(df).collect()}
+    approx = {r.snapshot_date: r.psi_approx for r in monitoring.approx_psi_by_month(df).collect()}
+    for m, v in exact.items():
+        assert (v is None) == (approx[m] is None)
+        if v is not None:
+            assert abs(v - approx[m]) <= 0.01
+    # A tiny sketch forces every month through the sketched edges.
+    forced = monitoring.approx_psi_by_month(df, accuracy=20).collect()
+    assert len(forced) == len(exact)
+
+
+def test_approx_auc_within_tolerance(spark, small_dir):
+    from loanlens.plans import inputs
+
+    preds = monitoring.predictions(inputs.scores(spark, small_dir))
+    labels = inputs.label_store(spark, small_dir)
+    exact = {r.snapshot_date: r for r in monitoring.performance_by_month(preds, labels, "2024-12-01").collect()}
+    approx = monitoring.approx_auc_by_month(preds, labels, "2024-12-01").collect()
+    assert {r.snapshot_date for r in approx} == set(exact)
+    known = monitoring.matched_outcomes(preds, labels).where("label_date <= date'2024-12-01'")
+    raw = {r.snapshot_date: r.auc_raw for r in metrics.exact_auc(known, ["snapshot_date"], "label", "probability").collect()}
+    for r in approx:
+        assert r.n_matched == exact[r.snapshot_date].n_matched
+        assert abs(r.auc_approx - raw[r.snapshot_date]) <= 0.005

@@ -141,3 +141,28 @@ def test_click_history_matches_brute_force(spark, tiny_dir):
         assert (r.avg_fe_3 is None) == (len(vals) == 0)
         if len(vals):
             assert r.avg_fe_3 == pytest.approx(vals.mean(), rel=1e-12)
+
+
+def _rank_ok(values, got, q, tol):
+    vals = sorted(values)
+    n = len(vals)
+    target = math.ceil(q * n)
+    return any(abs(i + 1 - target) <= tol * n for i, v in enumerate(vals) if v == got)
+
+
+def test_approx_caps_and_click_quartiles_within_rank_bounds(spark, small_dir):
+    from loanlens.jobs import silver as silver_jobs
+    from loanlens.plans import inputs
+
+    pdf = inputs.parsed_financials(spark, small_dir).select("snapshot_date", *silver.FIN_CAPPED).toPandas()
+    for r in silver_jobs.approx_monthly_caps(spark, small_dir).collect():
+        vals = [v for v in pdf[pdf.snapshot_date == r.snapshot_date][r.column_name] if v == v and v is not None]
+        assert (r.cap is None) == (not vals)
+        if vals:
+            assert r.n_values == len(vals) and _rank_ok(vals, r.cap, 0.97, 0.01)
+    clicks = inputs.silver_clickstream(spark, small_dir).toPandas()
+    for r in silver_jobs.approx_click_quantiles(spark, small_dir).collect():
+        vals = [v for v in clicks[clicks.snapshot_date == r.snapshot_date][r.column_name] if v == v and v is not None]
+        assert r.p25 <= r.p50 <= r.p75
+        for q, got in [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)]:
+            assert _rank_ok(vals, got, q, 0.01)
