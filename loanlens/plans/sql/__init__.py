@@ -31,6 +31,9 @@ _PARTS = {
     "model_lookup": [],
     "stream_click_activity": [],
     "stream_score_monitor": [],
+    "silver_ledger": ["silver_ledger_lines"],
+    "silver_attributes": ["silver_attributes_rows"],
+    "customer_current_profile": ["silver_attributes_rows"],
 }
 
 

@@ -8,6 +8,10 @@ silver_ledger_lines AS (
                 THEN CAST(snapshot_date - to_months(installments_missed) AS DATE) END AS first_missed_date
     FROM (
       SELECT loan_id, customer_id, TRY_CAST(loan_start_date AS DATE) AS loan_start_date,
+             coalesce(CAST(trunc(TRY_CAST(tenure AS DOUBLE)) AS INTEGER), 0) AS tenure,
+             coalesce(CAST(trunc(TRY_CAST(installment_num AS DOUBLE)) AS INTEGER), 0) AS installment_num,
+             coalesce(TRY_CAST(loan_amt AS DOUBLE), 0) AS loan_amt,
+             coalesce(TRY_CAST(due_amt AS DOUBLE), 0) AS due_amt,
              coalesce(CAST(trunc(TRY_CAST(installment_num AS DOUBLE)) AS INTEGER), 0) AS mob,
              coalesce(TRY_CAST(overdue_amt AS DOUBLE), 0) AS overdue_amt,
              coalesce(TRY_CAST(paid_amt AS DOUBLE), 0) AS paid_amt,

@@ -148,7 +148,9 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, work_dir: str | Non
         F.max("training_date").alias("training_date"),
         F.count(F.lit(1)).alias("n_predictions"),
         F.sum("prediction").alias("s_pred"),
-        F.sum("probability").alias("s_prob"),
+        # Scores carry four decimals: summing them as decimals keeps the mean exact
+        # whatever order the micro-batches arrive in.
+        F.sum(F.col("probability").cast("decimal(18,4)")).alias("s_prob"),
     )
     runtime.run_until_drained(per_model, "score_monitor", runtime.batch_writer(out_dir), checkpoint)
     current = runtime.latest_by_batch(spark, out_dir, [MONTH, "model_name"])
@@ -158,5 +160,5 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, work_dir: str | Non
         "training_date",
         F.col("n_predictions").cast("long").alias("n_predictions"),
         F.round(F.col("s_pred") / F.col("n_predictions"), 4).alias("predicted_default_rate"),
-        F.round(F.col("s_prob") / F.col("n_predictions"), 4).alias("mean_probability"),
+        F.round(F.col("s_prob") / F.col("n_predictions"), 4).cast("double").alias("mean_probability"),
     )

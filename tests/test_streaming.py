@@ -40,7 +40,7 @@ def test_score_monitor_stream_equals_batch(spark, odd_dir):
         F.max("training_date").alias("training_date"),
         F.count(F.lit(1)).alias("n_predictions"),
         F.round(F.avg("prediction"), 4).alias("predicted_default_rate"),
-        F.round(F.avg("probability"), 4).alias("mean_probability"),
+        F.round(F.avg(F.col("probability").cast("decimal(18,4)")), 4).cast("double").alias("mean_probability"),
     )
     assert _rows(got.select(*want.columns)) == _rows(want)
 
