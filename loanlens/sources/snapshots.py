@@ -8,7 +8,6 @@ as a rerun that found nothing must not leave stale rows behind.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,32 +23,10 @@ def _months_present(df: DataFrame, month_col: str) -> set:
 
 
 def _clear_months(spark: SparkSession, df: DataFrame, path: str, month_col: str, months) -> None:
-    """Statically overwrite the given months with no rows."""
-    if not months:
-        return
-    name = f"loanlens_snap_{uuid.uuid4().hex[:10]}"
-    value_cols = [c for c in df.columns if c != month_col]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != month_col)
-    month_type = df.schema[month_col].dataType.simpleString()
-    spark.sql(
-        f"CREATE TABLE {name} ({ddl}, `{month_col}` {month_type}) USING parquet "
-        f"PARTITIONED BY (`{month_col}`) LOCATION '{path}'"
-    )
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        empty = df.where(F.lit(False)).select(*value_cols)
-        view = f"{name}_empty"
-        empty.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in value_cols)
-        for m in sorted(months):
-            literal = f"DATE'{m}'" if month_type == "date" else f"'{m}'"
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{month_col}` = {literal}) "
-                f"SELECT {cols} FROM {view}"
-            )
-        spark.catalog.dropTempView(view)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Overwrite the given months' partition folders with no rows (Spark's own path overwrite)."""
+    empty = df.where(F.lit(False)).drop(month_col)
+    for m in sorted(months):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{month_col}={m}")
 
 
 def write_snapshots(
