@@ -30,8 +30,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Minima per band key, and bands: a pair at the limit shares no key once in 17,000 pairs.
 ROWS, BANDS = 5, 36
-#: Estimated similarity below which a pair cannot reach the limit: five standard errors of 180 minima.
-SURELY_LESS = 0.59
+#: Estimated similarity below which a pair cannot reach the limit: four standard errors of 180 minima.
+SURELY_LESS = 0.62
 #: Shingles hashed at once, which then stay in a core's cache.
 SLICE = 1 << 16
 #: Members of one key that a task compares with each other; larger keys are compared in blocks of this size.
@@ -158,8 +158,9 @@ def components(links: DataFrame) -> DataFrame:
 def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs worth checking between different components that share a key: (a, b).
 
-    Each member is paired with the most similar member of every other component
-    under the key.  Large keys are compared block by block.
+    Under each of its keys a member is paired with the most similar member of
+    another component, so there are at most as many pairs as keys of documents.
+    Large keys are compared block by block.
     """
     placed = keyed.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
@@ -175,16 +176,13 @@ def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> Da
     def compare(table: pa.Table) -> pa.Table:
         ids, component = (table.column(c).to_numpy() for c in ("id", "component"))
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-        pairs = []
+        pairs = set()
         for x in range(len(ids)):
-            others = np.flatnonzero(component != component[x])
-            value = alike(signature[others], signature[x])
-            good = value >= SURELY_LESS
-            others, value = others[good], value[good]
-            order = np.lexsort((ids[others], -value, component[others]))
-            _, first = np.unique(component[others][order], return_index=True)
-            pairs += [(int(min(ids[x], ids[y])), int(max(ids[x], ids[y]))) for y in others[order[first]]]
-        b, a = zip(*pairs) if pairs else ((), ())
+            value = np.where(component != component[x], alike(signature, signature[x]), 0)
+            y = int(value.argmax())
+            if value[y] >= SURELY_LESS:
+                pairs.add((int(max(ids[x], ids[y])), int(min(ids[x], ids[y]))))
+        a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return rows.select("key", "i", "j", "id", "component", "signature").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
