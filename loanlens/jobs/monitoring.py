@@ -129,8 +129,10 @@ def governance_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_lookup(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The registered model version in force at ``as_of``."""
-    return registry.model_lookup(inputs.registry(spark, data_dir), as_of)
+    """The registered model version in force at ``as_of``; raises NoModelError when there is none."""
+    versions = inputs.registry(spark, data_dir)
+    registry.require_version(versions, as_of)
+    return registry.model_lookup(versions, as_of)
 
 
 def registry_importances(spark: SparkSession, data_dir: str) -> DataFrame:

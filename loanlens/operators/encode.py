@@ -2,8 +2,7 @@
 
 Vocabularies are fitted with one grouped count over an unpivoted frame, so
 any number of columns costs one shuffle of (column, value) partial counts.
-Only the vocabulary itself — one row per level, bounded by ``max_levels`` —
-ever reaches the driver, to name the output columns.
+Only the vocabulary itself reaches the driver: one name per output column.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
-
 
 def level_counts(df: DataFrame, cols: list[str], weight: Column | None = None) -> DataFrame:
     """(column_name, value, n): rows holding each non-NULL value of each column, optionally weighted."""
@@ -46,13 +43,10 @@ def fit_vocabulary(counts: DataFrame) -> DataFrame:
     )
 
 
-def collect_vocabulary(vocab: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[tuple[str, str]]]:
+def collect_vocabulary(vocab: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """Bring a fitted vocabulary to the driver as {column: [(value, indicator_name), ...]} in position order."""
-    rows = vocab.orderBy("column_name", "position").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"vocabulary has more than {max_levels} levels; supply a fixed vocabulary instead")
     out: dict[str, list[tuple[str, str]]] = {}
-    for r in rows:
+    for r in vocab.orderBy("column_name", "position").collect():
         out.setdefault(r["column_name"], []).append((r["value"], r["indicator_name"]))
     return out
 
@@ -67,11 +61,8 @@ def one_hot(df: DataFrame, vocabulary: dict[str, list[tuple[str, str]]], drop_so
     return df.select(*keep, *indicators)
 
 
-def sorted_tokens(tokens: DataFrame, col: str = "loan_type", max_levels: int = MAX_LEVELS) -> list[str]:
+def sorted_tokens(tokens: DataFrame, col: str = "loan_type") -> list[str]:
     """Distinct tokens of a token column (or of an array column) in code-point order."""
     field = tokens.schema[col].dataType
     values = tokens.select(F.explode(col).alias(col)) if field.typeName() == "array" else tokens.select(col)
-    rows = values.distinct().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} distinct tokens; supply a fixed vocabulary instead")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in values.distinct().collect())

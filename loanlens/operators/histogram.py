@@ -28,7 +28,7 @@ def equal_width_histogram(values: DataFrame, by: str, value: str, bins: int) ->
     inner = F.transform(F.sequence(F.lit(1), F.lit(bins - 1)), lambda k: k * F.col("w") + F.col("lo"))
     edges = stats.select(by, inner.alias("edges"))
     counted = (
-        v.join(edges, by)
+        v.join(F.broadcast(edges), by)
         .select(by, (F.size(F.filter("edges", lambda e: F.col(value) >= e)) + 1).alias("bin"))
         .groupBy(by, "bin")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -37,23 +37,9 @@ def exact_edges(counts: DataFrame, month: str) -> DataFrame:
     )
 
 
-def approx_edges(scores: DataFrame, month: str, score: str, accuracy: int, counts: DataFrame | None = None) -> DataFrame:
-    """(month, edges) from a quantile sketch with rank error 1/accuracy.
-
-    A month with no more scores than the sketch's capacity would be held in
-    the sketch whole; for those the exact interpolated edges are used, since a
-    sketch returns observed scores, never the interpolated point between them.
-    """
-    sketch = scores.groupBy(month).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(score, INNER_PROBS, accuracy).alias("_sketch")
-    )
-    small = sketch.where(F.col("_n") <= accuracy).select(month)
-    if counts is None:
-        counts = score_counts(scores, month, score)
-    exact = exact_edges(counts.join(small, month, "left_semi"), month)
-    return sketch.join(exact, month, "left").select(
-        month, F.when(F.col("_n") <= accuracy, F.col("edges")).otherwise(F.col("_sketch")).alias("edges")
-    )
+def approx_edges(scores: DataFrame, month: str, score: str, places: int = 4) -> DataFrame:
+    """(month, edges) from scores counted on a grid of 10**-places, so a month has a bounded number of counts."""
+    return exact_edges(score_counts(scores.withColumn(score, F.round(score, places)), month, score), month)
 
 
 def _binned(counts: DataFrame, pairs: DataFrame, edges: DataFrame, side: str, month: str) -> DataFrame:

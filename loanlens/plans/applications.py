@@ -119,7 +119,7 @@ def impute_by_month(df: DataFrame, means: DataFrame, cols: list[str]) -> DataFra
     """Fill NULLs of ``cols`` with their month's fill value (a small per-month table)."""
     wide = means.groupBy(MONTH).pivot("column_name", cols).agg(F.first("fill"))
     wide = wide.select(MONTH, *[F.col(c).alias(f"__fill_{c}") for c in cols])
-    joined = df.join(wide, on=MONTH, how="left")
+    joined = df.join(F.broadcast(wide), on=MONTH, how="left")
     out = []
     for c in df.columns:
         if c in cols:

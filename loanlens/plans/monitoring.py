@@ -83,7 +83,7 @@ def matched_outcomes(preds: DataFrame, labels: DataFrame) -> DataFrame:
     # One flag per month from a grouped aggregate (not a month-wide window,
     # which would put a whole month in one task).
     flags = preds.groupBy(MONTH).agg(F.max(F.col("loan_id").isNotNull()).alias("_by_loan"))
-    joined = preds.join(flags, MONTH).join(first, "customer_id")
+    joined = preds.join(F.broadcast(flags), MONTH).join(first, "customer_id")
     return joined.where(~F.col("_by_loan") | (F.col("loan_id") == F.col("label_loan_id"))).select(
         MONTH, "customer_id", "prediction", "probability", "label", "label_date"
     )
@@ -106,10 +106,10 @@ def performance_by_month(preds: DataFrame, labels: DataFrame, as_of) -> DataFram
     return performance(matched_outcomes(preds, labels), _date(as_of))
 
 
-def approx_auc_by_month(preds: DataFrame, labels: DataFrame, as_of, bins: int = 1000) -> DataFrame:
-    """AUC per month from scores bucketed into ``bins`` thresholds, with the exact match count."""
+def approx_auc_by_month(preds: DataFrame, labels: DataFrame, as_of, places: int = 4) -> DataFrame:
+    """AUC per month from scores on a grid of 10**-places, with the exact match count."""
     known = matched_outcomes(preds, labels).where(F.col("label_date") <= _date(as_of))
-    binned = known.withColumn("probability", F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)))
+    binned = known.withColumn("probability", F.round("probability", places))
     auc = metrics.exact_auc(binned, [MONTH], "label", "probability")
     return auc.where((F.col("pos") > 0) & (F.col("neg") > 0)).select(
         MONTH, (F.col("pos") + F.col("neg")).alias("n_matched"), F.col("auc_raw").alias("auc_approx")
@@ -132,11 +132,11 @@ def psi_by_month(preds: DataFrame) -> DataFrame:
     ).withColumn("psi_status", bands.psi_status("psi"))
 
 
-def approx_psi_by_month(preds: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """PSI against the previous scored month with decile edges from a quantile sketch."""
+def approx_psi_by_month(preds: DataFrame) -> DataFrame:
+    """PSI against the previous scored month with decile edges from scores counted on a fixed grid."""
     pairs = scored_month_pairs(preds).select(F.col(MONTH).alias("current"), F.col("previous_date").alias("baseline"))
     counts = psi.score_counts(preds, MONTH, "probability")
-    edges = psi.approx_edges(preds, MONTH, "probability", accuracy, counts)
+    edges = psi.approx_edges(preds, MONTH, "probability")
     drift = psi.psi_between(counts, pairs, MONTH, edges=edges)
     out = pairs.join(drift, ["current", "baseline"], "left")
     return out.select(
@@ -253,9 +253,11 @@ def replay_states(preds: DataFrame, labels: DataFrame) -> DataFrame:
     ready = matched.groupBy(MONTH).agg(
         F.min(F.when(F.col("label") == 1, F.col("label_date"))).alias("pos_from"),
         F.min(F.when(F.col("label") == 0, F.col("label_date"))).alias("neg_from"),
-    ).select(MONTH, F.greatest(MONTH, "pos_from", "neg_from").alias("ready"))
+    )
+    # greatest() skips NULLs, so months with one class only are left out first.
+    ready = ready.where("pos_from IS NOT NULL AND neg_from IS NOT NULL").select(MONTH, F.greatest(MONTH, "pos_from", "neg_from").alias("ready"))
     ready = ready.where(F.col("ready") <= last_run)
-    perf = performance(matched.join(ready, MONTH), F.col("ready"))
+    perf = performance(matched.join(F.broadcast(ready), MONTH), F.col("ready"))
     final = _assemble(volume_by_month(preds), psi_by_month(preds), perf)
     with_asof = final.join(ready, MONTH, "left").select(*RECORD_COLS, F.coalesce("ready", last_run).alias("auc_as_of"))
     # Each month appears in every run from its own month to the last.

@@ -160,7 +160,7 @@ def temporal_split(rows: DataFrame, order: list[Column], train_share: float = 0.
     """First floor(share * n) rows in ``order`` are train, the rest test."""
     numbered = global_row_number(rows, order, name="_rn")
     # The row count is one scalar; the cut is a literal in the plan.
-    cut = int(rows.count() * train_share)
+    cut = int(numbered.count() * train_share)
     return numbered.select(
         *rows.columns, F.when(F.col("_rn") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test")).alias("split")
     )

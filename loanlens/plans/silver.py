@@ -215,7 +215,8 @@ def apply_caps(parsed: DataFrame, caps: DataFrame, by: str = MONTH) -> DataFrame
     """Cap each capped column from above at its month's cap; NULL stays NULL, widening to double."""
     wide = caps.groupBy(by).pivot("column_name", FIN_CAPPED).agg(F.first("cap"))
     wide = wide.select(by, *[F.col(c).alias(f"__cap_{c}") for c in FIN_CAPPED])
-    joined = parsed.join(wide, on=by, how="left")
+    # One row per month, so every task can hold them.
+    joined = parsed.join(F.broadcast(wide), on=by, how="left")
     capped = {}
     for c in FIN_CAPPED:
         v, cap = F.col(c).cast("double"), F.col(f"__cap_{c}")

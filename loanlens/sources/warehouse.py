@@ -3,13 +3,14 @@
 Jobs that land tables (bronze, silver, gold, monitoring) write below a shared
 folder every executor can reach.  The cluster names that folder in
 ``spark.checkpoint.dir``; the same folder backs ``DataFrame.checkpoint()``,
-which the iterative jobs use to cut lineage.  When it is unset the session's
-``spark.sql.warehouse.dir`` is used.  Nothing here falls back to a
-machine-local temporary folder.
+which the iterative jobs use to cut lineage.  Only a session that runs on one
+machine does without it; there a temporary folder serves.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        # The session's table location is the other shared folder a cluster names.
-        found = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not found and re.fullmatch(r"local(\[.*\])?", sc.master):
+        found = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(found)
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return found.rstrip("/")

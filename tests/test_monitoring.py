@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from brute import auc_pairs, psi_numpy
+from brute import auc_pairs, psi_by_hand
 from loanlens.operators import metrics, psi
 from loanlens.operators.quantiles import interpolated_percentiles
 from loanlens.plans import monitoring
@@ -54,7 +54,7 @@ def test_psi_matches_numpy_on_ties(spark):
     rng = np.random.default_rng(7)
     base = np.round(rng.beta(2, 5, 500), 2)
     cur = np.round(rng.beta(2.5, 5, 400), 2)
-    assert _psi(spark, list(base), list(cur)) == psi_numpy(base, cur)
+    assert _psi(spark, list(base), list(cur)) == psi_by_hand(base, cur)
 
 
 def test_interpolated_percentiles_match_numpy(spark):
@@ -112,7 +112,7 @@ def test_psi_by_month_matches_numpy_on_delivered_scores(spark, small_dir):
     months = sorted(scores.snapshot_date.unique())
     want = {}
     for prev, cur in zip(months, months[1:]):
-        want[cur] = psi_numpy(
+        want[cur] = psi_by_hand(
             scores[scores.snapshot_date == prev].probability.values, scores[scores.snapshot_date == cur].probability.values
         )
     df = spark.read.parquet(os.path.join(small_dir, "loan_scores.parquet"))
@@ -133,7 +133,7 @@ def test_score_histogram_matches_numpy(spark, small_dir):
     assert sum(r.n for r in rows) == len(newest)
 
 
-def test_approx_psi_within_tolerance_and_sketch_path_runs(spark, small_dir):
+def test_approx_psi_within_tolerance(spark, small_dir):
     df = monitoring.predictions(spark.read.parquet(os.path.join(small_dir, "loan_scores.parquet")))
     exact = {r.snapshot_date: r.psi for r in monitoring.psi_by_month(df).collect()}
     approx = {r.snapshot_date: r.psi_approx for r in monitoring.approx_psi_by_month(df).collect()}
@@ -141,9 +141,6 @@ def test_approx_psi_within_tolerance_and_sketch_path_runs(spark, small_dir):
         assert (v is None) == (approx[m] is None)
         if v is not None:
             assert abs(v - approx[m]) <= 0.01
-    # A tiny sketch forces every month through the sketched edges.
-    forced = monitoring.approx_psi_by_month(df, accuracy=20).collect()
-    assert len(forced) == len(exact)
 
 
 def test_approx_auc_within_tolerance(spark, small_dir):
@@ -159,3 +156,23 @@ def test_approx_auc_within_tolerance(spark, small_dir):
     for r in approx:
         assert r.n_matched == exact[r.snapshot_date].n_matched
         assert abs(r.auc_approx - raw[r.snapshot_date]) <= 0.005
+
+
+def test_month_with_one_class_never_gets_an_auc_date(spark):
+    # Scores and labels are made up for this test: July has only defaults.
+    day = dt.date
+    preds = spark.createDataFrame(
+        [("a", None, day(2023, 7, 1), 1, 0.9, "m", day(2023, 7, 1)), ("b", None, day(2023, 8, 1), 0, 0.2, "m", day(2023, 7, 1))],
+        "customer_id string, loan_id string, snapshot_date date, prediction int, probability double, model_name string, training_date date",
+    )
+    labels = spark.createDataFrame([("a", "a1", 1, day(2023, 7, 1))], "customer_id string, loan_id string, label int, snapshot_date date")
+    rows = monitoring.replay_states(preds, labels).where("snapshot_date = date'2023-07-01'").orderBy("run_month").collect()
+    assert [(r.run_month, r.auc, r.auc_as_of) for r in rows] == [(day(2023, m, 1), None, day(2023, m, 1)) for m in (7, 8)]
+
+
+def test_model_lookup_before_the_first_version_fails(spark, tiny_dir):
+    from loanlens.jobs import monitoring as jobs
+    from loanlens.plans.registry import NoModelError
+
+    with pytest.raises(NoModelError):
+        jobs.model_lookup(spark, tiny_dir, "2020-01-01")

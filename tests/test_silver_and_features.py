@@ -166,3 +166,11 @@ def test_approx_caps_and_click_quartiles_within_rank_bounds(spark, small_dir):
         assert r.p25 <= r.p50 <= r.p75
         for q, got in [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)]:
             assert _rank_ok(vals, got, q, 0.01)
+
+
+def test_refresh_copies_a_table_without_a_cleaner(spark, tiny_dir):
+    from loanlens.jobs import silver as jobs
+
+    got = {r.table_name: r.n_rows for r in jobs.silver_refresh(spark, tiny_dir, "2024-01-01", ("loan_scores",)).collect()}
+    want = spark.read.parquet(os.path.join(tiny_dir, "loan_scores.parquet")).where("snapshot_date = date'2024-01-01'").count()
+    assert got == {"loan_scores": want} and want > 0
