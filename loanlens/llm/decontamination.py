@@ -43,13 +43,10 @@ def split_item(text: str) -> tuple[str, str]:
     return " ".join(words[:cut]), " ".join(words[cut:])
 
 
-def triples(words: np.ndarray) -> np.ndarray:
-    return np.unique(ngrams(words, min(3, len(words)))) if len(words) else words
-
-
 def overlap(item: np.ndarray, passage: np.ndarray) -> float:
-    """Share of an item part's word triples that the passage holds; 1 for an empty part."""
-    return float(np.isin(item, passage).mean()) if len(item) else 1.0
+    """Share of an item part's word triples that the passage holds; shorter parts count as one, empty ones are held."""
+    n = min(3, len(item))
+    return float(np.isin(np.unique(ngrams(item, n)), ngrams(passage, n)).mean()) if n else 1.0
 
 
 def expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +68,6 @@ class ItemIndex:
         parts = [split_item(t) for _, t in items]
         self.questions, self.answers = (hashed([p[i] for p in parts]) for i in (0, 1))
         words = [np.concatenate(p) for p in zip(self.questions, self.answers)]
-        self.questions, self.answers = [triples(q) for q in self.questions], [triples(a) for a in self.answers]
         self.ids = np.array([i for i, _ in items], np.int64)
         lengths = np.array([len(w) for w in words])
         self.longest = int(lengths.max(initial=1))
@@ -152,7 +148,7 @@ class ItemIndex:
                 strip_ = int(p) + low
                 d = int(strip_doc[strip_])
                 start = int(ends[d] - lengths[d]) + (strip_ - int(first[d])) * stride
-                part = triples(words[start : min(start + 2 * stride, int(ends[d]))])
+                part = words[start : min(start + 2 * stride, int(ends[d]))]
                 result = (float(score), overlap(self.questions[item], part), overlap(self.answers[item], part))
                 if min(result[1:]) >= OVERLAP and result > out.setdefault(d, {}).get(int(self.ids[item]), (0.0,)):
                     out[d][int(self.ids[item])] = result
