@@ -25,6 +25,8 @@ RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 #: Natural-log margin by which the random model must win over the whole token.
 MARGIN = 12.0
+#: Observations that the overall character frequencies count as in each context.
+BACKOFF = 20.0
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 CLASSES = 64
@@ -70,12 +72,15 @@ def transition_counts(samples: DataFrame) -> DataFrame:
 
 def train_ratio(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character given the one before it, random against ordinary (64 x 64)."""
-    counts = np.ones((2, CLASSES, CLASSES))
+    counts = np.zeros((2, CLASSES, CLASSES))
     for row in transition_counts(samples).collect():  # at most 2 x 64 x 64 rows
         counts[int(row.is_random), row.pair // CLASSES, row.pair % CLASSES] += row.n
     # Token marks and characters outside tokens say nothing about randomness.
     known = counts[:, :-2, :-2]
-    chance = known / known.sum(axis=2, keepdims=True)
+    # Rare contexts lean on how frequent the next character is in all.
+    overall = known.sum(axis=1, keepdims=True) + 1
+    overall /= overall.sum(axis=2, keepdims=True)
+    chance = (known + BACKOFF * overall) / (known.sum(axis=2, keepdims=True) + BACKOFF)
     ratio = np.zeros((CLASSES, CLASSES))
     ratio[:-2, :-2] = np.log(chance[1]) - np.log(chance[0])
     return ratio
