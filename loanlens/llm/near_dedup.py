@@ -156,7 +156,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs worth checking between different components that share a key: (a, b).
+    """Pairs worth checking between different components that share a key: (id, a, b, alike), a > b, one of them id.
 
     Under each of its keys a member is paired with the most similar member of
     another component, so there are at most as many pairs as keys of documents.
@@ -176,16 +176,16 @@ def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> Da
     def compare(table: pa.Table) -> pa.Table:
         ids, component = (table.column(c).to_numpy() for c in ("id", "component"))
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-        pairs = set()
+        best, value = np.arange(len(ids)), np.zeros(len(ids))
         for x in range(len(ids)):
-            value = np.where(component != component[x], alike(signature, signature[x]), 0)
-            y = int(value.argmax())
-            if value[y] >= SURELY_LESS:
-                pairs.add((int(max(ids[x], ids[y])), int(min(ids[x], ids[y]))))
-        a, b = zip(*pairs) if pairs else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            near = np.where(component != component[x], alike(signature, signature[x]), 0)
+            best[x] = near.argmax()
+            value[x] = near[best[x]]
+        good = value >= SURELY_LESS
+        own, other = ids[good], ids[best[good]]
+        return pa.table({"id": own, "a": np.maximum(own, other), "b": np.minimum(own, other), "alike": value[good]})
 
-    return rows.select("key", "i", "j", "id", "component", "signature").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return rows.select("key", "i", "j", "id", "component", "signature").groupBy("key", "i", "j").applyInArrow(compare, "id long, a long, b long, alike double")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -212,14 +212,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     likely = likely_pairs(pairs, signed)
     nearest = likely.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b")).checkpoint()
     links, tried = linked(nearest, docs).checkpoint(), nearest
+    first_round = True
     while True:
         found = components(links).checkpoint()
-        pairs = unsettled_pairs(keyed.select("key", "id"), found, signed).join(tried, ["a", "b"], "left_anti").checkpoint()
+        pairs = unsettled_pairs(keyed.select("key", "id"), found, signed).join(tried, ["a", "b"], "left_anti")
+        if first_round:
+            # One link for each document joins most groups; what stays apart is checked under every key.
+            best = F.max_by(F.struct("a", "b"), F.struct("alike", -F.col("a"), -F.col("b"))).alias("best")
+            pairs = pairs.groupBy("id").agg(best).select("best.*")
+        pairs = pairs.select("a", "b").distinct().checkpoint()
         if not pairs.limit(1).count():
             break
         more = linked(pairs, docs).checkpoint()
-        if not more.limit(1).count():
+        if not first_round and not more.limit(1).count():
             break
+        first_round = False
         links, tried = links.unionByName(more).checkpoint(), tried.unionByName(pairs).checkpoint()
 
     placed = same.join(found.withColumnRenamed("id", "first"), "first", "left")
