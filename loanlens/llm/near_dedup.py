@@ -103,7 +103,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated similarity from signatures of one byte per function, which agree by chance once in 256."""
-    return ((a == b).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
+    return (np.count_nonzero(a == b, axis=-1) / a.shape[-1] - 1 / 256) / (1 - 1 / 256)
 
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -160,7 +160,9 @@ def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> Da
 
     Under each of its keys a member is paired with the most similar member of
     another component, so there are at most as many pairs as keys of documents.
-    Large keys are compared block by block.
+    Members of a key's largest component are only met by the others, which keeps
+    the work on a large group near the number of its members.  Large keys are
+    compared block by block.
     """
     placed = keyed.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
@@ -177,7 +179,8 @@ def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> Da
         ids, component = (table.column(c).to_numpy() for c in ("id", "component"))
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
         best, value = np.arange(len(ids)), np.zeros(len(ids))
-        for x in range(len(ids)):
+        _, part, sizes = np.unique(component, return_inverse=True, return_counts=True)
+        for x in np.flatnonzero(part != sizes.argmax()):
             near = np.where(component != component[x], alike(signature, signature[x]), 0)
             best[x] = near.argmax()
             value[x] = near[best[x]]
