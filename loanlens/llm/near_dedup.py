@@ -36,7 +36,7 @@ SURELY_LESS = 0.62
 SLICE = 1 << 16
 #: Members of one key that a task compares with each other; larger keys are compared in blocks of this size.
 MEMBERS = 2000
-#: Up to this many ids are sent to every task to pick their texts; more are joined by shuffling.
+#: Up to this many ids are sent to every task for a join; more are joined by shuffling.
 SMALL = 1_000_000
 
 
@@ -147,11 +147,14 @@ def components(links: DataFrame) -> DataFrame:
         if now == state:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
         state = now
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # An edge has two ends, so this bounds the ids sent to every task.
+        sent = F.broadcast if 2 * now[0] <= SMALL else lambda side: side
+        back = F.struct(F.col("v").alias("u"), F.col("u").alias("v"))
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), back)))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(sent(least), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
+        small = large.join(sent(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
         edges = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
 
 
