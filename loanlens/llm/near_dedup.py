@@ -38,6 +38,13 @@ SLICE = 1 << 16
 MEMBERS = 2000
 #: Up to this many ids are sent to every task for a join; more are joined by shuffling.
 SMALL = 1_000_000
+#: Pairs of ids per partition of a stored table of pairs, and its least number of partitions.
+PAIRS, PARTS = 500_000, 8
+
+
+def stored(pairs: DataFrame, most: int) -> DataFrame:
+    """Checkpoint of at most ``most`` pairs in as few partitions as that needs, since many steps read it again."""
+    return pairs.coalesce(max(PARTS, most // PAIRS)).checkpoint()
 
 
 def shingle_sets(texts: pa.Array, hasher: WordHasher) -> list[np.ndarray]:
@@ -140,8 +147,8 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of all linked ids, the smallest reachable id each, by alternating large-star and small-star."""
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct().checkpoint()
-    state = None
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct()
+    edges, state = stored(edges, links.count()), None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
@@ -155,7 +162,7 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(sent(least), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(sent(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
-        edges = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        edges = stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), 2 * now[0])
 
 
 def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> DataFrame:
@@ -233,7 +240,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if not first_round and not more.limit(1).count():
             break
         first_round = False
-        links, tried = links.unionByName(more).checkpoint(), tried.unionByName(pairs).checkpoint()
+        links, tried = links.unionByName(more), tried.unionByName(pairs)
+        links, tried = stored(links, links.count()), stored(tried, tried.count())
 
     placed = same.join(found.withColumnRenamed("id", "first"), "first", "left")
     placed = placed.select("id", "n_shingles", F.coalesce("component", "first").alias("component"))
