@@ -34,12 +34,18 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_current_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge attributes into one current row per customer and return the stored table."""
-    profile = applications.merge_current_profile(None, inputs.silver_attributes(spark, data_dir, keep=LINEAGE))
+def customer_current_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored: str | None = None
+) -> DataFrame:
+    """Merge the delivered attributes into one current row per customer and return the new table.
+
+    ``stored`` is the table that an earlier delivery left.  It is kept, and the
+    merged table is written to a folder of its own, so a failed run loses nothing.
+    """
+    current = spark.read.parquet(stored) if stored else None
     path = out_dir or warehouse.join_path(warehouse.new_run_dir(spark, "customer_profile"), "customer_current")
-    profile.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    applications.merge_current_profile(current, inputs.silver_attributes(spark, data_dir, keep=LINEAGE)).write.parquet(path)
+    return spark.read.parquet(path).select(*applications.PROFILE_COLS)
 
 
 def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Choosing one row per key among repeats and re-deliveries.
 
 Implemented as a grouped ``max``/``min`` over a struct whose leading fields
-are the preference order and whose last field is the whole row.  That is an
-ordinary hash aggregate: Spark combines map-side before the shuffle, so a key
-delivered a million times sends one partial winner per task, not a million
-rows, and no group is ever sorted or held as a list.
+are the preference order and whose last field is the whole row.  Spark
+combines such an aggregate map-side before the shuffle, so a key delivered a
+million times sends one partial winner per task, not a million rows, and no
+group is held as a list.  As structs are no fixed-size values, tasks sort
+their rows by key for it.
+
+``count_as`` names a column for the number of rows per key.  Where the frame
+already has that column, as a stored result has, its counts are added up, so
+new rows merge into a stored table by the same pick.
 """
 
 from __future__ import annotations
@@ -16,14 +21,14 @@ from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], prefs: Sequence[Column], agg, count_as: str | None):
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in df.columns if c not in keys and c != count_as]
     packed = F.struct(
         *[p.alias(f"_p{i}") for i, p in enumerate(prefs)],
         F.struct(*[F.col(c) for c in others]).alias("_row"),
     )
     aggs = [agg(packed).alias("_w")]
     if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
+        aggs.append((F.sum(count_as) if count_as in df.columns else F.count(F.lit(1))).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
     extra = [count_as] if count_as else []
     return out.select(*keys, *[F.col(f"_w._row.{c}").alias(c) for c in others], *extra)

@@ -164,8 +164,19 @@ def category_vocabulary(attr: DataFrame, fin: DataFrame) -> DataFrame:
 # --- current profile -------------------------------------------------------------------
 
 
-def current_profile(attr_with_lineage: DataFrame) -> DataFrame:
-    """One current row per customer: newest month, then newest delivery, then larger age, then smaller occupation."""
+PROFILE_COLS = ["customer_id", MONTH, "age", "occupation", "n_rows"]
+
+
+def merge_current_profile(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Merge attribute rows into a stored profile table (None: there is none yet).
+
+    One row per customer: newest month, then newest delivery, then larger age,
+    then smaller occupation.  Row counts add up.  ``ingested_at`` stays in the
+    table, so deliveries may be merged in any order.
+    """
+    rows = updates.select("customer_id", MONTH, "age", "occupation", "ingested_at", F.lit(1).cast("long").alias("n_rows"))
+    if current is not None:
+        rows = rows.unionByName(current)
     prefs = [
         -F.unix_date(MONTH),
         -F.unix_micros("ingested_at"),
@@ -173,27 +184,7 @@ def current_profile(attr_with_lineage: DataFrame) -> DataFrame:
         -F.col("age"),
         F.col("occupation"),
     ]
-    slim = attr_with_lineage.select("customer_id", MONTH, "age", "occupation", "ingested_at")
-    picked = least_per_key(slim, ["customer_id"], prefs, count_as="n_rows")
-    return picked.select("customer_id", MONTH, "age", "occupation", F.col("n_rows").cast("long").alias("n_rows"))
-
-
-def merge_current_profile(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge new attribute rows into a stored current-profile table (row counts add up)."""
-    fresh = current_profile(updates)
-    if current is None:
-        return fresh
-    stacked = current.select("customer_id", MONTH, "age", "occupation", F.lit(None).cast("timestamp").alias("ingested_at"), "n_rows")
-    both = fresh.select("customer_id", MONTH, "age", "occupation", F.lit(None).cast("timestamp").alias("ingested_at"), "n_rows").unionByName(stacked)
-    totals = both.groupBy("customer_id").agg(F.sum("n_rows").alias("total"))
-    picked = least_per_key(
-        both.drop("n_rows"),
-        ["customer_id"],
-        [-F.unix_date(MONTH), F.col("age").isNull(), -F.col("age"), F.col("occupation")],
-    )
-    return picked.join(totals, "customer_id").select(
-        "customer_id", MONTH, "age", "occupation", F.col("total").cast("long").alias("n_rows")
-    )
+    return least_per_key(rows, ["customer_id"], prefs, count_as="n_rows")
 
 
 # --- gold feature store ---------------------------------------------------------------

@@ -150,12 +150,23 @@ def roll_rate_matrix(ledger: DataFrame, first_mob: int = 1, last_mob: int = 9) -
 CURRENT_STATE_COLS = ["loan_id", "customer_id", MONTH, "mob", "paid_amt", "overdue_amt", "balance", "dpd"]
 
 
+def merge_current_state(current: DataFrame | None, ledger: DataFrame) -> DataFrame:
+    """Merge ledger lines into a stored current-state table (None: there is none yet).
+
+    One row per loan: its newest month, of which the latest version counts;
+    n_versions is the number of versions of that month.  ``ingested_at`` stays
+    in the table, so deliveries may be merged in any order.
+    """
+    lines = ledger.select(*CURRENT_STATE_COLS, "ingested_at", F.lit(1).cast("long").alias("n_versions"))
+    if current is not None:
+        lines = lines.unionByName(current)
+    winners = _latest_line(lines, ["loan_id", MONTH], count_as="n_versions")
+    return greatest_per_key(winners, ["loan_id"], [F.col(MONTH)])
+
+
 def ledger_current_state(ledger: DataFrame) -> DataFrame:
     """One current row per loan: its newest month after re-sent lines replace earlier versions."""
-    lines = ledger.select(*CURRENT_STATE_COLS, "ingested_at")
-    winners = _latest_line(lines, ["loan_id", MONTH], count_as="n_versions")
-    newest = greatest_per_key(winners, ["loan_id"], [F.col(MONTH)])
-    return newest.select(*CURRENT_STATE_COLS, F.col("n_versions").cast("long").alias("n_versions"))
+    return merge_current_state(None, ledger).select(*CURRENT_STATE_COLS, "n_versions")
 
 
 # --- quarantine -------------------------------------------------------------------------
