@@ -9,7 +9,7 @@ linked is joined to components by alternating large-star and small-star steps.
 No group of candidates is turned into all of its pairs: each document is first
 compared with the smallest document under its keys.  Only where a key still
 holds several components are their members compared with each other, inside the
-task and on signatures.
+task, which returns no more links than join these components.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.identity import NO_ID, with_ids
@@ -34,7 +34,7 @@ ROWS, BANDS = 5, 36
 SURELY_LESS = 0.62
 #: Shingles hashed at once, which then stay in a core's cache.
 SLICE = 1 << 16
-#: Members of one key that a task compares with each other; larger keys are compared in blocks of this size.
+#: Members of one key in a block; a task compares two blocks.
 MEMBERS = 2000
 #: Up to this many ids are sent to every task for a join; more are joined by shuffling.
 SMALL = 1_000_000
@@ -47,6 +47,11 @@ def stored(pairs: DataFrame, most: int) -> DataFrame:
     return pairs.coalesce(max(PARTS, most // PAIRS)).checkpoint()
 
 
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """A stored table for a join: sent to every task if small, so that no hot key gathers in one of them."""
+    return F.broadcast(rows) if rows.limit(SMALL + 1).count() <= SMALL else rows
+
+
 def shingle_sets(texts: pa.Array, hasher: WordHasher) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; the whole text is one shingle if it has fewer words."""
     words, ends = hasher(texts)
@@ -129,8 +134,7 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the limit; docs: (id, text)."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    few = wanted.limit(SMALL + 1).count() <= SMALL
-    texts = docs.select("id", "text").join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
+    texts = docs.select("id", "text").join(sent_if_few(wanted), "id", "left_semi")
     both = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,40 +169,66 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), 2 * now[0])
 
 
-def unsettled_pairs(keyed: DataFrame, found: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs worth checking between different components that share a key: (id, a, b, alike), a > b, one of them id.
+def missed_links(keyed: DataFrame, found: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join components which share a key; keyed: (key, id), found: (id, component).
 
-    Under each of its keys a member is paired with the most similar member of
-    another component, so there are at most as many pairs as keys of documents.
-    Members of a key's largest component are only met by the others, which keeps
-    the work on a large group near the number of its members.  Large keys are
-    compared block by block.
+    The members of every key that holds several components meet in one task with
+    their full sets, in blocks if there are many.  Members outside the largest
+    component are compared with all others; components that turn out linked are
+    one from then on, so a task gives fewer links than it has components.
     """
-    placed = keyed.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    mixed = mixed.filter("low < high").select("key", F.ceil(F.col("n") / MEMBERS).cast("int").alias("blocks"))
-    rows = placed.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    # A block meets itself and every other block once.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    rows = rows.select("key", "id", "component", "own", other).select(
-        "key", "id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    )
-    rows = rows.join(signed.select("id", "signature"), "id")
+    placed = keyed.join(sent_if_few(found), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    sizes = sizes.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("outside"))
+    rows = placed.join(sizes.filter("outside > 0"), "key").withColumn("seeks", F.col("component") != F.col("largest")).checkpoint()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(lower=True)
+        for piece in texts_in_pieces(batches, "text", 4 << 20):
+            sets = [s.tobytes() for s in shingle_sets(piece.column("text"), hasher)]
+            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    wanted = rows.select("id").distinct().checkpoint()
+    sets = docs.select("id", "text").join(sent_if_few(wanted), "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+    sets = sets.dropDuplicates(["id"]).join(signed.select("id", "signature").dropDuplicates(["id"]), "id")
+    # Cell (i, j) holds block i of the members outside and block j of all members.
+    def block(total: str) -> tuple[Column, Column]:
+        count = F.ceil(F.col(total) / MEMBERS).cast("int")
+        return F.pmod(F.xxhash64("id"), count).cast("int"), F.sequence(F.lit(0), count - 1)
+
+    (own_i, every_i), (own_j, every_j) = block("outside"), block("n")
+    met = F.transform(every_i, lambda i: F.struct(i.alias("i"), own_j.alias("j")))
+    meets = F.transform(every_j, lambda j: F.struct(own_i.alias("i"), j.alias("j")))
+    cells = F.when(F.col("seeks"), F.array_union(met, meets)).otherwise(met)
+    rows = rows.select("key", "id", "component", "seeks", F.inline(cells)).join(sets, "id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component = (table.column(c).to_numpy() for c in ("id", "component"))
+        _, part = np.unique(component, return_inverse=True)
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-        best, value = np.arange(len(ids)), np.zeros(len(ids))
-        _, part, sizes = np.unique(component, return_inverse=True, return_counts=True)
-        for x in np.flatnonzero(part != sizes.argmax()):
-            near = np.where(component != component[x], alike(signature, signature[x]), 0)
-            best[x] = near.argmax()
-            value[x] = near[best[x]]
-        good = value >= SURELY_LESS
-        own, other = ids[good], ids[best[good]]
-        return pa.table({"id": own, "a": np.maximum(own, other), "b": np.minimum(own, other), "alike": value[good]})
-
-    return rows.select("key", "i", "j", "id", "component", "signature").groupBy("key", "i", "j").applyInArrow(compare, "id long, a long, b long, alike double")
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        codes = np.split(codes, np.cumsum(sizes)[:-1])
+        held, links = np.zeros(sizes.sum(), bool), []
+        for x in np.flatnonzero(table.column("seeks").to_numpy()):
+            others = np.flatnonzero(part != part[x])
+            others = others[alike(signature[others], signature[x]) >= SURELY_LESS]
+            if not len(others):
+                continue
+            held[codes[x]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            shared = np.add.reduceat(held[np.concatenate([codes[y] for y in others])], starts, dtype=np.int64)
+            held[codes[x]] = False
+            others = others[100 * shared >= PERCENT * (sizes[others] + sizes[x] - shared)]
+            joined, one = np.unique(part[others], return_index=True)
+            links += [(ids[x], ids[y]) for y in others[one]]
+            part[np.isin(part, joined)] = part[x]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    columns = ["key", "i", "j", "id", "component", "seeks", "signature", "shingles"]
+    return rows.select(columns).groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -214,8 +244,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = with_ids(docs)
     signed = signatures(docs).checkpoint()
-    sets = signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
-    same = signed.join(sets, ["set_a", "set_b"], "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first")).distinct().checkpoint()
+    sets = signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    sets = sets.filter("n > 1").drop("n").checkpoint()
+    same = signed.join(sent_if_few(sets), ["set_a", "set_b"], "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first")).distinct().checkpoint()
     own = signed.join(same.filter("id = first AND n_shingles > 0").select("id"), "id", "left_semi").dropDuplicates(["id"])
     keyed = own.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -224,26 +255,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = keyed.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
     likely = likely_pairs(pairs, signed)
     nearest = likely.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b")).checkpoint()
-    links, tried = linked(nearest, docs).checkpoint(), nearest
-    first_round = True
-    while True:
-        found = components(links).checkpoint()
-        pairs = unsettled_pairs(keyed.select("key", "id"), found, signed).join(tried, ["a", "b"], "left_anti")
-        if first_round:
-            # One link for each document joins most groups; what stays apart is checked under every key.
-            best = F.max_by(F.struct("a", "b"), F.struct("alike", -F.col("a"), -F.col("b"))).alias("best")
-            pairs = pairs.groupBy("id").agg(best).select("best.*")
-        pairs = pairs.select("a", "b").distinct().checkpoint()
-        if not pairs.limit(1).count():
-            break
-        more = linked(pairs, docs).checkpoint()
-        if not first_round and not more.limit(1).count():
-            break
-        first_round = False
-        links, tried = links.unionByName(more), tried.unionByName(pairs)
-        links, tried = stored(links, links.count()), stored(tried, tried.count())
-
-    placed = same.join(found.withColumnRenamed("id", "first"), "first", "left")
+    links = linked(nearest, docs).checkpoint()
+    more = missed_links(keyed.select("key", "id"), components(links).checkpoint(), signed, docs).distinct().checkpoint()
+    found = components(links.unionByName(more)).checkpoint()
+
+    placed = same.join(sent_if_few(found.withColumnRenamed("id", "first")), "first", "left")
     placed = placed.select("id", "n_shingles", F.coalesce("component", "first").alias("component"))
     return docs.select("doc_id", "id").join(placed, "id").select(
         "doc_id",
@@ -258,9 +274,8 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, without near-copies of smaller ones and without repeated rows."""
     found = near_duplicates(docs).groupBy("id").agg(F.first("kept").alias("kept"), F.count("*").alias("n")).checkpoint()
     dropped = found.filter("NOT kept").select("id")
-    few = dropped.limit(SMALL + 1).count() <= SMALL
     rows = with_ids(docs.select("doc_id", "text", F.struct("*").alias("row")), "row")
-    rows = rows.join(F.broadcast(dropped) if few else dropped, "id", "left_anti")
+    rows = rows.join(sent_if_few(dropped), "id", "left_anti")
     if found.filter("kept AND n > 1").limit(1).count():
         rows = rows.dropDuplicates(["id"])
     return rows.select("row.*")
