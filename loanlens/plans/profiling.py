@@ -13,6 +13,8 @@ top-k lists are taken over one row per column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +152,40 @@ def class_histogram(frame: DataFrame, col: str = "outstanding_debt", bins: int =
     return h.select("label", "bin", "left_edge", "right_edge", "n", (F.col("n") / (F.col("cnt") * F.col("w"))).alias("density"))
 
 
+def report(frame: DataFrame, cols: list[str]) -> DataFrame:
+    """All figures of a profile as rows (section, item, detail, value); levels of the credit mix are 0/1 columns of the frame."""
+
+    def rows(section: str, part: DataFrame, item: str | Column, detail: str | Column, value: str) -> DataFrame:
+        texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in (item, detail)]
+        return part.select(F.lit(section).alias("section"), texts[0].alias("item"), texts[1].alias("detail"), F.col(value).cast("double").alias("value"))
+
+    balance, nothing = class_balance(frame), F.lit(None)
+    n, bad = F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))
+    figures = {
+        "n_total": n,
+        "n_default": bad,
+        "default_rate": F.round(F.try_divide(bad, n), 4),
+        "imbalance_ratio": F.coalesce(F.round(F.try_divide(n - bad, bad), 2), F.lit(0.0)),
+        "n_features": F.lit(len(cols)),
+    }
+    summary = to_long(frame.agg(*[v.cast("double").alias(k) for k, v in figures.items()]), list(figures), [])
+    strongest = label_correlation(frame, cols).checkpoint()
+    parts = [
+        rows("summary", summary, "column_name", nothing, "value"),
+        rows("summary", strongest.where("rank = 1"), F.lit("top_feature"), "column_name", "r"),
+        rows("class_balance", balance, "label", F.lit("n"), "n"),
+        rows("class_balance", balance, "label", F.lit("share"), "share"),
+        rows("missingness", missingness(frame, cols), "column_name", "band", "pct_missing"),
+        rows("label_correlation", strongest, "column_name", nothing, "r"),
+        rows("class_histogram", class_histogram(frame), "label", "left_edge", "density"),
+    ]
+    levels = [c for c in cols if c.startswith("credit_mix_")]
+    if levels:
+        rates = frame.agg(*[F.avg(F.when(F.col(c) == 1, F.col("label"))).alias(c) for c in levels])
+        parts.append(rows("rate_by_indicator", to_long(rates, levels, []), "column_name", nothing, "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def training_pairs(fin: DataFrame, labels: DataFrame, as_of) -> DataFrame:
     """Every financial row paired with every label of the same customer, both cut at ``as_of``."""
     lab = _on_or_before(labels, as_of).select("customer_id", "loan_id", "label", F.col(MONTH).alias("label_date"))
