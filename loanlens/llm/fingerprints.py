@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.words import U64, WordHasher, mix, ngrams
 
-#: Words in a k-mer, k-mers in a component, and components of a fingerprint, of 16 bits each.
-K, PICKED, COMPONENTS = 3, 2, 32
+#: Words in a k-mer, k-mers in a component, and components of a fingerprint, of 16 bits each.  Texts that share
+#: half their words in order agree in a ninth of the components, so all of 128 differ once in 3.5 million texts.
+K, PICKED, COMPONENTS = 3, 2, 128
 
 
 def numbered(kmers: np.ndarray) -> np.ndarray:

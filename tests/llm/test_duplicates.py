@@ -106,3 +106,11 @@ def test_fingerprints_follow_edits():
     assert likeness[0] == 1 and likeness[0] >= likeness[1] > likeness[2] > likeness[3]
     assert fingerprints.likeness(prints(""), prints("")) == 1 and fingerprints.likeness(prints(""), own) == 0
     assert fingerprints.edited_text("abcde", "xyz") == "abcxy" and fingerprints.edited_text("abcdef", "x") == "abcx"
+
+
+def test_half_edited_texts_never_look_unrelated():
+    prints, r = fingerprints.Fingerprinter(), random.Random(6)
+    for _ in range(400):
+        text, other = (" ".join(r.choices(WORDS, k=r.randrange(50, 400))) for _ in range(2))
+        edited = fingerprints.edited_text(text, other)
+        assert fingerprints.likeness(prints(text), prints(edited)) > fingerprints.likeness(prints(text), prints(other))
