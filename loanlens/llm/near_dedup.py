@@ -30,8 +30,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Minima per band key, and bands: a pair at the limit shares no key once in 17,000 pairs.
 ROWS, BANDS = 5, 36
-#: Estimated similarity below which a pair cannot reach the limit: four standard errors of 180 minima.
-SURELY_LESS = 0.62
+#: Estimated similarity below which a pair cannot reach the limit: five standard errors of 180 minima.
+SURELY_LESS = 0.59
 #: Shingles hashed at once, which then stay in a core's cache.
 SLICE = 1 << 16
 #: Members of one key in a block; a task compares two blocks.

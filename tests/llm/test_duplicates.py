@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,14 @@ def test_near_copies_form_components(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if group[i] == i)
 
 
+def test_signatures_keep_pairs_at_the_limit():
+    n, equal = near_dedup.ROWS * near_dedup.BANDS, near_dedup.PERCENT / 100
+    equal += (1 - equal) / 256  # one byte of each minimum is compared
+    estimates = near_dedup.alike(np.arange(n) < np.arange(n + 1)[:, None], np.ones(n, bool))
+    lost = sum(math.comb(n, k) * equal**k * (1 - equal) ** (n - k) for k in np.flatnonzero(estimates < near_dedup.SURELY_LESS).tolist())
+    assert lost < 1e-5
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in near_dedup.components(links.checkpoint()).collect()} == {0}
