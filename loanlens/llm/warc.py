@@ -9,6 +9,7 @@ every part is really entered, and only records on that chain are returned.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -82,11 +83,12 @@ def _record(chunk: bytes) -> list:
         value = fields.get(name, "").rpartition(":")[2].rstrip(">")
         return int(value) if value.lstrip("-").isdigit() else None
 
-    size = number("x-payload-length")
-    return [
-        number("warc-record-id"), fields.get("warc-type"), number("warc-refers-to"), length if size is None else size,
-        fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, fields.get("warc-target-uri"), chunk[start : start + length],
-    ]
+    payload = chunk[start : start + length]
+    size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+    if fields.get("warc-type") == "revisit":  # its payload is stored elsewhere
+        told = number("x-payload-length")
+        size, digest = length if told is None else told, fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    return [number("warc-record-id"), fields.get("warc-type"), number("warc-refers-to"), size, digest, fields.get("warc-target-uri"), payload]
 
 
 def _chunks(spark: SparkSession, path: str) -> DataFrame:
@@ -222,8 +224,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives in a folder, with their payloads as bytes.
 
     Columns: page_id, record_type, refers_to, payload_bytes, payload_digest,
-    url, payload.  Revisits have an empty payload; ``payload_bytes`` and
-    ``payload_digest`` are those of the full one.
+    url, payload.  ``payload_bytes`` and ``payload_digest`` (SHA-1) are taken from
+    the payload as read.  Revisits have an empty payload; theirs are those that
+    the header gives for the full one.
     """
     ensure_checkpoint_dir(spark)
     columns = ["file", "block", "chunk"]

@@ -114,3 +114,11 @@ def test_archives_survive_record_marks_in_payloads(spark, tmp_path, split):
         assert (got[i].record_type, got[i].refers_to) == (("revisit", 7) if again else ("response", None))
         assert got[i].payload == (b"" if again else payload)
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
+
+
+def test_damaged_payloads_show_in_size_and_digest(spark, tmp_path):
+    # A record made up for the test: its payload is not the one that the header describes.
+    header = f"WARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Payload-Digest: sha1:{hashlib.sha1(b'whole').hexdigest()}\r\nX-Payload-Length: 5\r\n"
+    (tmp_path / "a.warc").write_bytes(f"WARC/1.1\r\n{header}Content-Length: 4\r\n\r\nhole\r\n\r\n".encode())
+    row = warc.read_warc(spark, str(tmp_path)).first()
+    assert (row.payload, row.payload_bytes, row.payload_digest) == (b"hole", 4, hashlib.sha1(b"hole").hexdigest())
