@@ -1,6 +1,6 @@
 """WARC archives: writing pages as records, and reading archives of any size in parallel.
 
-The text ``WARC/1.1`` that starts a record can also stand inside a payload, so
+The text, such as ``WARC/1.1``, that starts a record can also stand inside a payload, so
 a task that starts in the middle of a file cannot trust it.  Each task lists its
 candidate records and where the chain of their successors leaves its part of the
 file.  Pointer jumping over these exits, from the start of each file, finds where
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from loanlens.sources.warehouse import ensure_checkpoint_dir
 
 MAGIC = "WARC/1.1\r\n"
+#: Record marks of all versions that are read; they are equally long.
+MAGICS = (MAGIC, "WARC/1.0\r\n")
 END = "\r\n\r\n"
 #: Payloads of at least this many bytes are stored once.
 LEAST_REVISIT = 1000
@@ -91,9 +94,9 @@ def _record(chunk: bytes) -> list:
     return [number("warc-record-id"), fields.get("warc-type"), number("warc-refers-to"), size, digest, fields.get("warc-target-uri"), payload]
 
 
-def _chunks(spark: SparkSession, path: str) -> DataFrame:
+def _chunks(spark: SparkSession, path: str, magic: str) -> DataFrame:
     """What stands between the record marks, in file order within each part (file, block) that a task reads."""
-    text = spark.read.option("lineSep", MAGIC).text(path)
+    text = spark.read.option("lineSep", magic).text(path)
     return text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
 
 
@@ -177,7 +180,7 @@ def _batch(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], magic: str) -> Iterator[pa.RecordBatch]:
     """Records on the chain; of one that runs over parts, its pieces with the offset at which it ends."""
     schema = pa.schema([*RECORD, *PIECE])
     rows, size = [], 0
@@ -186,7 +189,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def close() -> None:
         """Store the record in ``pieces``, whole if this part holds it from start to end."""
         if pieces and whole_start and pieces[-1][0] + len(pieces[-1][1]) + len(MAGIC) >= ends:
-            rows.append([*_record(MAGIC.encode().join(p for _, p in pieces)), *[None] * len(PIECE)])
+            rows.append([*_record(magic.encode().join(p for _, p in pieces)), *[None] * len(PIECE)])
         else:
             rows.extend([*[None] * len(RECORD), now[0], ends, pos, piece] for pos, piece in pieces)
 
@@ -213,30 +216,45 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(rows, schema)
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch], magic: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_record(MAGIC.encode().join(p["piece"] for p in pieces)) for pieces in batch.column(0).to_pylist()]
+        rows = [_record(magic.encode().join(p["piece"] for p in pieces)) for pieces in batch.column(0).to_pylist()]
         if rows:
             yield _batch(rows, RECORD)
 
 
+def _on_chain(chunks: DataFrame, candidates: DataFrame, magic: str) -> DataFrame:
+    """The records of all files that start with this mark."""
+    entries = _entries(candidates).checkpoint()
+    found = chunks.join(F.broadcast(entries), ["file", "block"]).select("file", "block", "chunk", "base", "entry", "next_entry")
+    found = found.mapInArrow(lambda batches: _records(batches, magic), f"{RECORD_TYPES}, {PIECE_TYPES}")
+    records = found.filter("file IS NULL").select(*RECORD.names)
+    if not entries.filter("base > 0").limit(1).count():
+        return records  # every file was read in one part
+    pieces = found.filter("file IS NOT NULL").groupBy("file", "ends").agg(F.sort_array(F.collect_list(F.struct("pos", "piece"))).alias("pieces"))
+    return records.unionByName(pieces.select("pieces").mapInArrow(lambda batches: _merged(batches, magic), RECORD_TYPES))
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives in a folder, with their payloads as bytes.
 
+    An archive holds records of one version, 1.0 or 1.1.  A file that is not
+    empty and does not start with a record is an error.
+
     Columns: page_id, record_type, refers_to, payload_bytes, payload_digest,
     url, payload.  ``payload_bytes`` and ``payload_digest`` (SHA-1) are taken from
     the payload as read.  Revisits have an empty payload; theirs are those that
     the header gives for the full one.
     """
     ensure_checkpoint_dir(spark)
-    columns = ["file", "block", "chunk"]
-    chunks = _chunks(spark, path).toDF(*columns)
-    candidates = chunks.mapInArrow(_candidates, "file string, block long, at long, leaves long, end long").checkpoint()
-    entries = _entries(candidates).checkpoint()
-    found = chunks.join(F.broadcast(entries), ["file", "block"]).select(*columns, "base", "entry", "next_entry")
-    found = found.mapInArrow(_records, f"{RECORD_TYPES}, {PIECE_TYPES}")
-    records = found.filter("file IS NULL").select(*RECORD.names)
-    if not entries.filter("base > 0").limit(1).count():
-        return records  # every file was read in one part
-    pieces = found.filter("file IS NOT NULL").groupBy("file", "ends").agg(F.sort_array(F.collect_list(F.struct("pos", "piece"))).alias("pieces"))
-    return records.unionByName(pieces.select("pieces").mapInArrow(_merged, RECORD_TYPES))
+    versions, begun = [], 0
+    for magic in MAGICS:
+        chunks = _chunks(spark, path, magic).toDF("file", "block", "chunk")
+        candidates = chunks.mapInArrow(_candidates, "file string, block long, at long, leaves long, end long").checkpoint()
+        first = (F.col("block") == 0) & (F.col("at") == len(MAGIC))
+        files = candidates.agg(F.count_distinct("file").alias("n"), F.count_if(first).alias("begun")).first()
+        versions.append(_on_chain(chunks, candidates, magic))
+        begun += files.begun
+        if begun == files.n:
+            return reduce(DataFrame.unionByName, versions)
+    raise ValueError(f"{files.n - begun} files in {path} do not start with a WARC record")

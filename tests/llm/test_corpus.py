@@ -122,3 +122,13 @@ def test_damaged_payloads_show_in_size_and_digest(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(f"WARC/1.1\r\n{header}Content-Length: 4\r\n\r\nhole\r\n\r\n".encode())
     row = warc.read_warc(spark, str(tmp_path)).first()
     assert (row.payload, row.payload_bytes, row.payload_digest) == (b"hole", 4, hashlib.sha1(b"hole").hexdigest())
+
+
+def test_archives_of_both_versions_are_read_and_other_files_refused(spark, tmp_path):
+    for version in ("1.0", "1.1"):
+        records = "".join(f"WARC/{version}\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\n{p}\r\n\r\n" for p in (version, "abc"))
+        (tmp_path / f"{version}.warc").write_text(records, newline="")
+    assert sorted(r.payload for r in warc.read_warc(spark, str(tmp_path)).collect()) == [b"1.0", b"1.1", b"abc", b"abc"]
+    (tmp_path / "notes.txt").write_text("no archive")
+    with pytest.raises(ValueError, match="1 files"):
+        warc.read_warc(spark, str(tmp_path))
