@@ -100,8 +100,8 @@ def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN)
     """Every secret of a whole text as (kind, start, end): code points, end exclusive, by start, then kind.
 
     Pattern matches are leftmost and non-overlapping per kind; matches that are
-    too short are dropped.  Tokens that touch none of them and look random get
-    kind ``random``.  NULL and empty texts have none.
+    too short are dropped.  Tokens that these do not cover whole and that look
+    random get kind ``random``.  NULL and empty texts have none.
     """
     patterns = [(kind, re.compile(p), group, least) for kind, (p, group, least) in PATTERNS.items()]
     order = [*PATTERNS, RANDOM]
@@ -117,12 +117,18 @@ def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN)
             for m in pattern.finditer(value or ""):
                 if m.end(group) - m.start(group) >= least:
                     found.append((m.start(), order.index(kind), m.end()))
-        taken = sorted((start, end) for start, _, end in found)
-        at, reach = 0, -1
+        covered: list[list[int]] = []
+        for start, _, end in sorted(found):
+            if covered and start <= covered[-1][1]:
+                covered[-1][1] = max(covered[-1][1], end)
+            else:
+                covered.append([start, end])
+        at = 0
         for m in token.finditer(value or ""):
-            while at < len(taken) and taken[at][0] < m.end():
-                reach, at = max(reach, taken[at][1]), at + 1
-            if reach <= m.start() and looks_random(m.group()):
+            while at < len(covered) and covered[at][1] < m.end():
+                at += 1
+            whole = at < len(covered) and covered[at][0] <= m.start()
+            if not whole and looks_random(m.group()):
                 found.append((m.start(), len(order) - 1, m.end()))
         return [{"kind": order[k], "start": a, "end": b} for a, k, b in sorted(found)]
 
