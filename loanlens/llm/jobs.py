@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontamination, fingerprints, licenses, mixing, near_dedup, quality, secret_scan, substring_dedup, urls, warc
+from loanlens.llm import audit, decontamination, fingerprints, licenses, mixing, near_dedup, quality, secret_scan, substring_dedup, tokens, urls, warc, whitening
 from loanlens.sources.warehouse import new_run_dir
 
 
@@ -106,3 +107,28 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-copies that every document belongs to, of which one is kept."""
     found = near_dedup.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their four strongest principal components, each scaled to unit variance."""
+    return whitening.whiten_embeddings(table(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+#: Most tokens that a document may have to fit a model's context.
+CONTEXT = 2048
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a model's context.
+
+    ``tokenizer`` is the path of a tokenizer's JSON file; by default a word-level BPE in the folder TOKENIZER_DIR.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    counted = table(spark, folder, "documents").select("doc_id", n_bytes.alias("n_bytes"), tokens.token_count("text", path).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove, per source and for every order of applying them."""
+    return audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
