@@ -5,30 +5,44 @@ it, and block-max pruning in the manner of WAND keeps the work small: frequent
 terms, which together cannot reach the threshold, start no candidates, and a
 block of items is scored only if the largest weights of its terms could reach
 it.  What passes must also hold most of the item's question and of its answer.
+
+Frequencies, lengths and the length of passages are those of the whole
+benchmark.  A large one is indexed in parts, which tasks build and of which a
+task searches one at a time; an item scores the same in whatever part it is.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.words import WordHasher, ngrams, texts_in_pieces
+from loanlens.llm.near_dedup import sent_if_few
+from loanlens.llm.words import WordHasher, ngrams, rows_per_batch, texts_in_pieces
+from loanlens.sources.warehouse import ensure_checkpoint_dir
 
 K1, B = 1.2, 0.75
 #: Share of an item's score against itself that a passage must reach.
 THRESHOLD = 0.6
 #: Share of the word triples of question and of answer that a passage must hold.
 OVERLAP = 0.5
-#: Items per block of the index, and items per index; more items are searched in several indexes.
-BLOCK, MOST_ITEMS = 32, 50_000
+#: Items per block of the index.
+BLOCK = 32
+#: Words of the items of one part, which then takes about 100 MB in a task.
+PART_WORDS = 3_000_000
 #: Words that a passage moves on by; raised to the longest item's length.
 STRIDE = 64
 #: Passages scored at once.
 SLICE = 2048
+#: Whole texts handed to a Python worker at once.
+TEXTS = 1000
 
 HITS = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
 
@@ -55,10 +69,23 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return which, np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[which]
 
 
+@dataclass
+class Benchmark:
+    """What the scores need to know of all items: their number, mean and greatest length, and the items that hold each term."""
+
+    n_items: int
+    mean_length: float
+    longest: int
+    frequency: dict[int, int]
+
+
 class ItemIndex:
-    """BM25 weights of the items' terms, as shares of each item's score against itself."""
+    """BM25 weights of the items' terms, as shares of each item's score against itself.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``whole`` describes the benchmark that the items are a part of.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], whole: Benchmark):
         hasher = WordHasher(lower=True, alphanumeric=True)
 
         def hashed(texts: list[str]) -> list[np.ndarray]:
@@ -70,7 +97,7 @@ class ItemIndex:
         words = [np.concatenate(p) for p in zip(self.questions, self.answers)]
         self.ids = np.array([i for i, _ in items], np.int64)
         lengths = np.array([len(w) for w in words])
-        self.longest = int(lengths.max(initial=1))
+        self.stride = max(STRIDE, whole.longest)
         self.n_items, self.n_blocks = len(items), -(-len(items) // BLOCK)
 
         item = np.repeat(np.arange(len(items)), lengths)
@@ -78,8 +105,9 @@ class ItemIndex:
         pair, count = np.unique(term * len(items) + item, return_counts=True)
         term, self.item = np.divmod(pair, max(1, len(items)))
         frequency = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(items) - frequency + 0.5) / (frequency + 0.5))
-        size = K1 * (1 - B + B * lengths[self.item] / max(1.0, lengths.mean() if len(items) else 1.0))
+        everywhere = np.array([whole.frequency[t] for t in self.terms.view(np.int64).tolist()], float)
+        idf = np.log1p((whole.n_items - everywhere + 0.5) / (everywhere + 0.5))
+        size = K1 * (1 - B + B * lengths[self.item] / whole.mean_length)
         weight = idf[term] * count * (K1 + 1) / (count + size)
         self.weight = weight / np.bincount(self.item, weight, len(items))[self.item]
         self.counts = frequency
@@ -107,6 +135,13 @@ class ItemIndex:
         every = np.bincount(block_term, minlength=len(self.terms))
         self.block_starts = np.cumsum(every) - every
 
+    @classmethod
+    def of(cls, arrays: dict) -> ItemIndex:
+        """An index from the attributes of a built one, which is how it travels between tasks."""
+        index = cls.__new__(cls)
+        index.__dict__.update(arrays)
+        return index
+
     def search(self, passage: np.ndarray, term: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(passage, item, score) of all pairs that reach the threshold; each (passage, term) is given once."""
         which, at = expand(self.block_starts[term], self.block_counts[term])
@@ -123,7 +158,7 @@ class ItemIndex:
 
     def hits(self, words: np.ndarray, ends: np.ndarray) -> dict[int, dict[int, tuple]]:
         """For each text its items with (score, question overlap, answer overlap), the best passage of each."""
-        stride = max(STRIDE, self.longest)
+        stride = self.stride
         lengths = np.diff(ends, prepend=0)
         # Strides of words; a passage is two neighbouring ones of a text, so it holds any item that starts in the first.
         doc, at = expand(np.zeros(len(lengths), np.int64), lengths)
@@ -155,31 +190,62 @@ class ItemIndex:
         return out
 
 
-def item_indexes(benchmark: DataFrame) -> list[ItemIndex]:
-    """Indexes over all test items (item_id, text), of a bounded number of items each.
+def item_terms(items: DataFrame) -> DataFrame:
+    """(item_id, text, n_words, terms): the distinct terms of each item, as hashes."""
 
-    Items without an id or without words are left out; of repeated ids every
-    text is kept.
-    """
-    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")).select("item_id", "text").distinct()
-    indexes, waiting = [], []
-    for row in items.orderBy("item_id", "text").toLocalIterator():
-        waiting.append((row.item_id, row.text))
-        if len(waiting) == MOST_ITEMS:
-            indexes.append(ItemIndex(waiting))
-            waiting = []
-    return [*indexes, ItemIndex(waiting)] if waiting else indexes
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(lower=True, alphanumeric=True)
+        for batch in texts_in_pieces(batches, "text"):
+            words, ends = hasher(batch.column("text"))
+            own = np.split(words, ends[:-1])
+            columns = [pa.array([len(w) for w in own], pa.int64()), pa.array([np.unique(w).view(np.int64) for w in own], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), batch.column("text"), *columns], ["item_id", "text", "n_words", "terms"])
+
+    return items.mapInArrow(run, "item_id long, text string, n_words long, terms array<long>")
 
 
-def benchmark_hits(text: Column | str, indexes: list[ItemIndex]) -> Column:
-    """Test items that a whole text holds: (item_id, score, question_overlap, answer_overlap) by item; none for NULL."""
+def index_items(benchmark: DataFrame, part_words: int = PART_WORDS) -> list[Broadcast]:
+    """Index of all test items (item_id, text), in parts of about ``part_words`` words.
+
+    Items without an id or without words are left out; of repeated ids every
+    text is kept.  The driver sees one part at a time.
+    """
+    spark = benchmark.sparkSession
+    ensure_checkpoint_dir(spark)
+    items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    items = item_terms(items).filter("n_words > 0").checkpoint()
+    all_items = items.agg(F.count("*").alias("n"), F.avg("n_words").alias("mean"), F.max("n_words").alias("longest"), F.sum("n_words").alias("words")).first()
+    if not all_items.n:
+        return []
+    terms = items.select("item_id", "text", F.explode("terms").alias("term"))
+    frequency = terms.groupBy("term").agg(F.count("*").alias("n")).checkpoint()
+    known = terms.join(sent_if_few(frequency), "term").groupBy("item_id", "text").agg(F.collect_list(F.struct("term", "n")).alias("frequency"))
+    n_parts = -(-all_items.words // part_words)
+
+    def build(part: pa.Table) -> pa.Table:
+        rows = sorted(part.select(["item_id", "text", "frequency"]).to_pylist(), key=lambda r: (r["item_id"], r["text"]))
+        found = {t["term"]: t["n"] for r in rows for t in r["frequency"]}
+        index = ItemIndex([(r["item_id"], r["text"]) for r in rows], Benchmark(all_items.n, all_items.mean, all_items.longest, found))
+        return pa.table({"index": pa.array([pickle.dumps(vars(index))], pa.binary())})
+
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)).alias("part")
+    parts = known.select(part, "item_id", "text", "frequency").groupBy("part").applyInArrow(build, "index binary").checkpoint()
+    return [spark.sparkContext.broadcast(pickle.loads(row["index"])) for row in parts.toLocalIterator()]
+
+
+def benchmark_hits(docs: DataFrame, index: list[Broadcast], *keys: str) -> DataFrame:
+    """Test items that whole texts hold: (keys, item_id, score, question_overlap, answer_overlap), one row each.
+
+    docs: (keys, text).  NULL texts hold none.  Each part of the index is
+    searched in tasks of its own, so a task holds one part.
+    """
 
-    def search(index: ItemIndex) -> Column:
+    def search(part: Broadcast) -> DataFrame:
         hasher = WordHasher(lower=True, alphanumeric=True)
 
         @F.arrow_udf(HITS)
         def hits(texts: pa.Array) -> pa.Array:
-            rows = []
+            index, rows = ItemIndex.of(part.value), []
             for piece in texts_in_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
                 found = index.hits(*hasher(piece.column(0)))
                 rows += [
@@ -189,6 +255,19 @@ def benchmark_hits(text: Column | str, indexes: list[ItemIndex]) -> Column:
             kind = [("item_id", pa.int64()), *((c, pa.float64()) for c in ("score", "question_overlap", "answer_overlap"))]
             return pa.array(rows, pa.list_(pa.struct(kind)))
 
-        return hits(text)
+        return docs.select(*keys, F.explode(hits("text")).alias("hit")).select(*keys, "hit.*")
+
+    if not index:
+        return docs.select(*keys, F.explode(F.from_json(F.lit("[]"), HITS)).alias("hit")).select(*keys, "hit.*")
+    return reduce(DataFrame.unionByName, map(search, index))
+
 
-    return reduce(F.concat, map(search, indexes)) if indexes else F.from_json(F.lit("[]"), HITS)
+def drop_leaks(docs: DataFrame, index: list[Broadcast]) -> DataFrame:
+    """The documents (doc_id, text, more columns) that hold no test item."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Rows with one doc_id may have different texts.
+    key = {"leak_id": F.col("doc_id"), "leak_text": F.xxhash64("text")}
+    with rows_per_batch(docs.sparkSession, TEXTS):
+        leaks = benchmark_hits(docs.select("text", *[c.alias(n) for n, c in key.items()]), index, *key).select(*key).distinct().checkpoint()
+    leaks = sent_if_few(leaks)
+    return docs.join(leaks, [c.eqNullSafe(leaks[n]) for n, c in key.items()], "left_anti")

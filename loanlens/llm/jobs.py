@@ -92,9 +92,8 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, one row per document and item."""
-    indexes = decontamination.item_indexes(table(spark, folder, "benchmark"))
-    hits = decontamination.benchmark_hits("text", indexes)
-    return table(spark, folder, "documents").select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
+    index = decontamination.index_items(table(spark, folder, "benchmark"))
+    return decontamination.benchmark_hits(table(spark, folder, "documents"), index, "doc_id")
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,9 +94,9 @@ def evaluate(expression: str) -> tuple[set[str], float]:
             waiting.pop()
         else:
             break
-    if operand_next and waiting and waiting[-1] in PRECEDENCE:
-        waiting.pop()  # an operator without a right side
-    while waiting and values:
+    while operand_next and waiting:  # open brackets, and the operator that then has no right side
+        operand_next = waiting.pop() == "("
+    while waiting:
         if waiting[-1] == "(":
             waiting.pop()
         else:

@@ -132,8 +132,12 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float
 
 
 def take_mix(docs: DataFrame, weights: list[float], share: float, most: float = 2.0, copies: str = "copies") -> DataFrame:
-    """The documents that a mix takes, with all their columns and how many times each is taken."""
+    """The documents that a mix takes, with all their columns and how many times each is taken.
+
+    The column ``copies`` holds that number and replaces one of the same name.
+    """
+    docs = docs.drop(copies)
     ensure_checkpoint_dir(docs.sparkSession)
     plan, n_sources = mix_plan(_keys(docs, word_count("text").alias("size")).checkpoint(), weights, share, most)
     taken = _by_source(_keys(docs, F.struct("*").alias("row")), plan, n_sources).select("row", _copies(most))
-    return taken.filter("copies > 0").select("row.*", F.col("copies").alias(copies))
+    return taken.filter(F.col("copies") > 0).select("row.*", F.col("copies").alias(copies))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.identity import NO_ID, with_ids
-from loanlens.llm.words import U64, WordHasher, mix, ngrams, texts_in_pieces
+from loanlens.llm.words import U64, WordHasher, mix, ngrams, rows_per_batch, texts_in_pieces
 from loanlens.sources.warehouse import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -34,6 +34,8 @@ ROWS, BANDS = 5, 36
 SURELY_LESS = 0.59
 #: Shingles hashed at once, which then stay in a core's cache.
 SLICE = 1 << 16
+#: Whole texts, or pairs of them, handed to a Python worker at once.
+TEXTS = 1000
 #: Members of one key in a block; a task compares two blocks.
 MEMBERS = 2000
 #: Up to this many ids are sent to every task for a join; more are joined by shuffling.
@@ -243,6 +245,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = with_ids(docs)
+    with rows_per_batch(docs.sparkSession, TEXTS):
+        placed = grouped(docs)
+    return docs.select("doc_id", "id").join(placed, "id").select(
+        "doc_id",
+        "id",
+        "n_shingles",
+        F.when(F.col("component") < NO_ID, F.col("component")).alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
+
+
+def grouped(docs: DataFrame) -> DataFrame:
+    """(id, n_shingles, component) of every document (id, text); the component is the smallest id that links reach."""
     signed = signatures(docs).checkpoint()
     sets = signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     sets = sets.filter("n > 1").drop("n").checkpoint()
@@ -260,14 +275,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = components(links.unionByName(more)).checkpoint()
 
     placed = same.join(sent_if_few(found.withColumnRenamed("id", "first")), "first", "left")
-    placed = placed.select("id", "n_shingles", F.coalesce("component", "first").alias("component"))
-    return docs.select("doc_id", "id").join(placed, "id").select(
-        "doc_id",
-        "id",
-        "n_shingles",
-        F.when(F.col("component") < NO_ID, F.col("component")).alias("component_id"),
-        (F.col("id") == F.col("component")).alias("kept"),
-    )
+    return placed.select("id", "n_shingles", F.coalesce("component", "first").alias("component"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Secret scans: key patterns, and two Markov models that tell random strings from ordinary words.
 
 A pair of character Markov models is trained on labelled samples, one model on
-random strings and one on ordinary text.  A long token counts as a secret when
-its log-likelihood under the first exceeds that under the second by a margin.
+random strings and one on ordinary text.  A token counts as a secret when its
+log-likelihood under the first exceeds that under the second by a margin, which
+short tokens cannot reach.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-#: Natural-log margin by which the random model must win over the whole token.
-MARGIN = 12.0
+#: Marks that tokens may hold beside letters and digits.
+MARKS = "+/_=-"
+#: Natural-log margin by which the random model must win over the whole token: odds of one to nine million, as a corpus has very many short tokens.
+MARGIN = 16.0
 #: Observations that the overall character frequencies count as in each context.
 BACKOFF = 20.0
 
@@ -32,12 +35,13 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 CLASSES = 64
 
 
+@lru_cache(maxsize=1)
 def _character_classes() -> np.ndarray:
     """Class of each byte: digits, capitals and small letters have their own, token marks share one; 63 is the rest."""
     table = np.full(256, CLASSES - 1, np.uint16)
     letters = [*range(48, 58), *range(65, 91), *range(97, 123)]
     table[letters] = np.arange(len(letters))
-    table[[ord(c) for c in "+/_=-"]] = len(letters)
+    table[[ord(c) for c in MARKS]] = len(letters)
     return table
 
 
@@ -86,14 +90,28 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
     return ratio
 
 
+#: Strings that a key pattern marks: after a key name, and keys known by their own form.
+NAMED_KEY = r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]{12,})"
+KNOWN_KEY = r"AKIA[A-Z0-9]{14,}|[0-9a-f]{16,}"
+
+
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Samples taken from a corpus: strings that a key pattern marks as secret, and whole texts as ordinary."""
-    marked = [
-        F.regexp_extract_all(text, F.lit(r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]{12,})"), F.lit(1)),
-        F.regexp_extract_all(text, F.lit(r"AKIA[A-Z0-9]{14,}|[0-9a-f]{16,}"), F.lit(0)),
-    ]
+    """Samples taken from a corpus: strings that a key pattern marks as random, and the texts without them as ordinary."""
+    marked = [F.regexp_extract_all(text, F.lit(NAMED_KEY), F.lit(1)), F.regexp_extract_all(text, F.lit(KNOWN_KEY), F.lit(0))]
     found = docs.select(F.explode(F.concat(*marked)).alias("sample"), F.lit(True).alias("is_random"))
-    return found.unionByName(docs.select(F.col(text).alias("sample"), F.lit(False).alias("is_random")))
+    ordinary = F.regexp_replace(text, f"{NAMED_KEY}|{KNOWN_KEY}", " ")
+    return found.unionByName(docs.select(ordinary.alias("sample"), F.lit(False).alias("is_random")))
+
+
+def random_tokens(text: bytes, ratio: np.ndarray, margin: float) -> list[tuple[int, int]]:
+    """(start, end) in bytes of the tokens whose characters favour the random model by the margin."""
+    classes = _character_classes()[np.frombuffer(b" " + text + b" ", np.uint8)]
+    inside = classes < CLASSES - 1
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    total = np.concatenate(([0.0], np.cumsum(ratio[classes[:-1], classes[1:]])))
+    starts, ends = edges[::2], edges[1::2]
+    likely = total[ends] - total[starts + 1] >= margin
+    return list(zip(starts[likely].tolist(), ends[likely].tolist()))
 
 
 def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN) -> Column:
@@ -105,11 +123,6 @@ def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN)
     """
     patterns = [(kind, re.compile(p), group, least) for kind, (p, group, least) in PATTERNS.items()]
     order = [*PATTERNS, RANDOM]
-    token, classes = re.compile(TOKEN), _character_classes()
-
-    def looks_random(value: str) -> bool:
-        code = classes[np.frombuffer(value.encode(), np.uint8)]
-        return ratio[code[:-1], code[1:]].sum() >= margin
 
     def scan(value: str | None) -> list[dict]:
         found = []
@@ -123,13 +136,15 @@ def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN)
                 covered[-1][1] = max(covered[-1][1], end)
             else:
                 covered.append([start, end])
-        at = 0
-        for m in token.finditer(value or ""):
-            while at < len(covered) and covered[at][1] < m.end():
+        text, at, chars, seen = (value or "").encode(), 0, 0, 0
+        for first, last in random_tokens(text, ratio, margin):
+            chars += len(text[seen:first].decode())  # tokens are ASCII, what stands between them need not be
+            start, end = chars, chars + last - first
+            chars, seen = end, last
+            while at < len(covered) and covered[at][1] < end:
                 at += 1
-            whole = at < len(covered) and covered[at][0] <= m.start()
-            if not whole and looks_random(m.group()):
-                found.append((m.start(), len(order) - 1, m.end()))
+            if at == len(covered) or covered[at][0] > start:
+                found.append((start, len(order) - 1, end))
         return [{"kind": order[k], "start": a, "end": b} for a, k, b in sorted(found)]
 
     @F.arrow_udf(SPANS)

@@ -15,6 +15,8 @@ CAPITALS, SMALL_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvw
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: Bits set per entry, all in one 64-bit block, and entries per block.
 PROBES, PER_BLOCK = 4, 6
+#: Most blocks of a filter (32 MB), since every task holds it; a very long list fills its blocks more and lets more through to the join.
+MOST_BLOCKS = 4_000_000
 #: Up to this many rules the exact join sends them to every task; a longer list is joined by shuffling.
 SMALL_LIST = 1_000_000
 
@@ -45,8 +47,9 @@ def _bits(key: Column) -> Column:
 def bloom_filter(keys: DataFrame, n_blocks: int) -> DataFrame:
     """One row with the filter of column ``key``: an array of 64-bit blocks."""
     blocks = keys.groupBy(_block(F.col("key"), n_blocks).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("mask"))
-    filled = F.map_from_entries(F.collect_list(F.struct("block", "mask")))
-    return blocks.agg(F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), lambda i: F.coalesce(F.element_at(filled, i), F.lit(0).cast("long"))).alias("filter"))
+    every = keys.sparkSession.range(n_blocks).select(F.col("id").cast("int").alias("block"))
+    filled = every.join(blocks, "block", "left").select(F.struct("block", F.coalesce("mask", F.lit(0).cast("long")).alias("mask")).alias("b"))
+    return filled.agg(F.transform(F.sort_array(F.collect_list("b")), lambda b: b["mask"]).alias("filter"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", page_id: str = "page_id", url: str = "url") -> DataFrame:
@@ -62,7 +65,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", page_
     parsed = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     if not shape.n:
         return parsed.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    n_blocks = max(1, -(-shape.n // PER_BLOCK))
+    n_blocks = min(MOST_BLOCKS, -(-shape.n // PER_BLOCK))
     lengths = F.array(*map(F.lit, sorted(shape.lengths)))
 
     labels = F.split("host", r"\.")

@@ -7,10 +7,12 @@ memory stays near one 64-bit hash per word however long a text is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 U64 = np.uint64
 SLICE = 1 << 18
@@ -133,3 +135,17 @@ def texts_in_pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes:
             end = max(at + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
             yield batch.slice(at, end - at)
             at = end
+    # Workers stay for later tasks and would keep what the largest batch took.
+    pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def rows_per_batch(spark: SparkSession, most: int) -> Iterator[None]:
+    """While this holds, plans that run hand at most so many rows at once to Python; whole texts make rows large."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(most, int(before)) if int(before) > 0 else most))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontamination, mixing, warc
+from loanlens.llm.words import WordHasher
 
 
 def plain_targets(sizes: dict, weights: list[float], share: float, most: float) -> dict:
@@ -49,6 +52,8 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(taken[s] - want[s]) <= 25 for s in want)
     mixed = mixing.take_mix(docs, [3, 1, 2], 1.5, 2)
     assert mixed.columns == [*docs.columns, "copies"] and mixed.count() == sum(row.copies > 0 for row in got)
+    again = mixing.take_mix(mixed, [3, 1, 2], 1.5, 2)
+    assert again.columns == mixed.columns and again.count() <= mixed.count()
 
 
 def test_mix_of_nothing(spark):
@@ -68,18 +73,30 @@ def test_leaks_are_found_in_long_texts_and_clean_ones_left(spark):
     rows.append((203, " ".join(items[5][1].split()[: len(items[5][1].split()) // 2]), set()))
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
     benchmark = spark.createDataFrame([*items, (None, "x"), (900, None), (901, "..."), items[0]], "item_id long, text string")
-    hits = decontamination.benchmark_hits("text", decontamination.item_indexes(benchmark))
-    got = {x.doc_id: {h.item_id for h in x.h} for x in docs.select("doc_id", hits.alias("h")).collect()}
+    index = decontamination.index_items(benchmark)
+    hits = sorted(decontamination.benchmark_hits(docs, index, "doc_id").collect())
+    got: dict = {i: set() for i, _, _ in rows}
+    for hit in hits:
+        got[hit.doc_id].add(hit.item_id)
     assert got == {i: leaked for i, _, leaked in rows}
-    none = decontamination.benchmark_hits("text", decontamination.item_indexes(benchmark.limit(0)))
-    assert docs.where(F.size(none) > 0).count() == 0
+    clean = decontamination.drop_leaks(docs.withColumn("leak_id", F.lit("x")), index)
+    assert clean.columns == ["doc_id", "text", "leak_id"] and {r.doc_id for r in clean.collect()} == {i for i, _, leaked in rows if not leaked}
+    # Scores do not depend on how many parts the index has.
+    parts = decontamination.index_items(benchmark, part_words=300)
+    assert len(parts) > 5 and sorted(decontamination.benchmark_hits(docs, parts, "doc_id").collect()) == hits
+    none = decontamination.index_items(benchmark.limit(0))
+    assert decontamination.benchmark_hits(docs, none, "doc_id").count() == 0 and decontamination.drop_leaks(docs, none).count() == len(rows)
 
 
 def test_pruned_search_equals_full_scores():
     r = random.Random(4)
     vocabulary = [f"t{i}" for i in range(120)]
-    index = decontamination.ItemIndex([(i, " ".join(r.choices(vocabulary, k=12))) for i in range(100)])
-    import numpy as np
+    items = [(i, " ".join(r.choices(vocabulary, k=12))) for i in range(100)]
+    holders: dict = {}
+    for _, text in items:
+        for term in set(WordHasher(lower=True, alphanumeric=True)(pa.array([text]))[0].view(np.int64).tolist()):
+            holders[term] = holders.get(term, 0) + 1
+    index = decontamination.ItemIndex(items, decontamination.Benchmark(100, 12.0, 12, holders))
 
     for _ in range(30):
         terms = np.array(sorted(r.sample(range(len(index.terms)), 60)))
