@@ -27,15 +27,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    indexes = decontamination.item_indexes(table(spark, folder, "benchmark"))
-    return docs.filter(F.size(decontamination.benchmark_hits("text", indexes)) == 0)
+    return decontamination.drop_leaks(docs, decontamination.index_items(table(spark, folder, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret; n_chars follows the text."""
+    """All documents, with a mark in place of each secret; n_chars follows the text where the table has it."""
     ratio = secret_scan.train_ratio(secret_scan.labelled_samples(docs))
     clean = docs.withColumn("text", secret_scan.redact("text", secret_scan.secret_spans("text", ratio)))
-    return clean.withColumn("n_chars", F.length("text").cast("long"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
