@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.words import texts_in_pieces
+
 WIDTH, FILTERS = 4, 12
 #: Score from which a document counts as good.
 ACCEPTED = 0.3
@@ -114,6 +116,7 @@ def quality_score(text: Column | str, network: ByteNetwork) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([network.score(np.frombuffer(t.as_buffer() if t.is_valid else b"", np.uint8)) for t in texts], pa.float64())
+        pieces = texts_in_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        return pa.array([network.score(np.frombuffer(t.as_buffer() if t.is_valid else b"", np.uint8)) for p in pieces for t in p.column(0)], pa.float64())
 
     return score(text)

@@ -9,7 +9,7 @@ short tokens cannot reach.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.words import texts_in_pieces
+
 #: Named patterns with the group whose length counts and the characters it needs.
 PATTERNS = {
     "assign": (r"(?ai:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12),
@@ -114,13 +116,8 @@ def random_tokens(text: bytes, ratio: np.ndarray, margin: float) -> list[tuple[i
     return list(zip(starts[likely].tolist(), ends[likely].tolist()))
 
 
-def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN) -> Column:
-    """Every secret of a whole text as (kind, start, end): code points, end exclusive, by start, then kind.
-
-    Pattern matches are leftmost and non-overlapping per kind; matches that are
-    too short are dropped.  Tokens that these do not cover whole and that look
-    random get kind ``random``.  NULL and empty texts have none.
-    """
+def span_finder(ratio: np.ndarray, margin: float = MARGIN) -> Callable[[str | None], list[tuple[str, int, int]]]:
+    """A function that lists the secrets of a text; see ``secret_spans``."""
     patterns = [(kind, re.compile(p), group, least) for kind, (p, group, least) in PATTERNS.items()]
     order = [*PATTERNS, RANDOM]
 
@@ -145,12 +142,30 @@ def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN)
                 at += 1
             if at == len(covered) or covered[at][0] > start:
                 found.append((start, len(order) - 1, end))
-        return [{"kind": order[k], "start": a, "end": b} for a, k, b in sorted(found)]
+        return [(order[k], a, b) for a, k, b in sorted(found)]
+
+    return scan
+
+
+def each_text(texts: pa.Array) -> Iterator[str | None]:
+    """The texts one by one, without holding all of them as Python strings."""
+    for piece in texts_in_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 20):
+        yield from piece.column(0).to_pylist()
+
+
+def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN) -> Column:
+    """Every secret of a whole text as (kind, start, end): code points, end exclusive, by start, then kind.
+
+    Pattern matches are leftmost and non-overlapping per kind; matches that are
+    too short are dropped.  Tokens that these do not cover whole and that look
+    random get kind ``random``.  NULL and empty texts have none.
+    """
+    find = span_finder(ratio, margin)
 
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        return pa.array([scan(t.as_py()) for t in texts], kind)
+        return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in find(t)] for t in each_text(texts)], kind)
 
     return spans(text)
 
@@ -160,24 +175,23 @@ def spans_as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(text: Column | str, spans: Column | str, mark: str = "[secret]") -> Column:
-    """The text with each secret replaced by a mark; overlapping secrets share one mark.
+def redact(text: Column | str, ratio: np.ndarray, margin: float = MARGIN, mark: str = "[secret]") -> Column:
+    """The text with each of its secrets replaced by a mark; overlapping secrets share one mark.
 
     Texts without secrets stay as they are, NULL stays NULL.
     """
+    find = span_finder(ratio, margin)
+
+    def cut(value: str | None) -> str | None:
+        parts, at = [], 0
+        for _, start, end in find(value):
+            if start >= at:
+                parts += [value[at:start], mark]
+            at = max(at, end)
+        return "".join([*parts, value[at:]]) if parts else value
 
     @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, marks in zip(texts.to_pylist(), found.to_pylist()):
-            if value is not None and marks:
-                parts, at = [], 0
-                for m in marks:
-                    if m["start"] >= at:
-                        parts += [value[at : m["start"]], mark]
-                    at = max(at, m["end"])
-                value = "".join([*parts, value[at:]])
-            out.append(value)
-        return pa.array(out, pa.string())
-
-    return cut(text, spans)
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array(map(cut, each_text(texts)), pa.string())
+
+    return clean(text)
