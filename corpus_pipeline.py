@@ -13,9 +13,18 @@ from loanlens.llm import decontamination, mixing, near_dedup, quality, secret_sc
 from loanlens.llm.jobs import table
 from loanlens.sources.warehouse import new_run_dir
 
+#: Documents that Spark hands to a Python worker at once in these stages; they hold whole texts, so its default of 10,000 takes much memory.
+ROWS_PER_BATCH = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Stages are run by whoever writes their result, so the setting has to stay."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    in_small_batches(spark)
     network = quality.train_quality(docs, table(spark, folder, "labels"))
     return docs.filter(quality.quality_score("text", network) >= quality.ACCEPTED)
 
@@ -32,8 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each secret; n_chars follows the text where the table has it."""
+    in_small_batches(spark)
     ratio = secret_scan.train_ratio(secret_scan.labelled_samples(docs))
-    clean = docs.withColumn("text", secret_scan.redact("text", secret_scan.secret_spans("text", ratio)))
+    clean = docs.withColumn("text", secret_scan.redact("text", ratio))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
