@@ -48,10 +48,25 @@ def bronze_ingest(
     for short, table, df in _each_feed(spark, data_dir):
         path = warehouse.join_path(root, short)
         bronze.land_month(df, month, table, path, run_ts=run_ts)
-        landed = snapshots.read_all(spark, path).where(F.col("snapshot_date").cast("string") == F.lit(month))
+        landed = snapshots.read_as_text(spark, path).where(F.col("snapshot_date") == F.lit(month))
         out.append(
             landed.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("customer_id").alias("n_customers")).select(
                 F.lit(short).alias("feed"), "n_rows", "n_customers"
             )
         )
     return feed_quality.stack(out)
+
+
+def csv_landing(spark: SparkSession, csv_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    """Land the four feeds from CSV files into bronze tables, and report what text arrived per month and column.
+
+    ``csv_dir`` holds one folder of headed CSV files per feed, named like the feed's table.
+    """
+    root = bronze_dir or warehouse.join_path(warehouse.new_run_dir(spark, "csv_landing"), "bronze")
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    out = []
+    for short, table in feeds.FEEDS.items():
+        path = warehouse.join_path(root, short)
+        bronze.land_csv(spark, warehouse.join_path(csv_dir, table), path, run_ts)
+        out.append(bronze.landed_text(snapshots.read_as_text(spark, path)).select(F.lit(short).alias("feed"), "*"))
+    return feed_quality.stack(out)

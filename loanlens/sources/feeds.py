@@ -68,10 +68,20 @@ def read_monitor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MONITOR_LOG)
 
 
+#: Quoted values may hold commas, doubled quotes and line breaks, and keep their outer white space.
+CSV_FORMAT = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with every column as text and lower-case column names."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return normalize_names(df)
+    """Headed CSV files with every column as text, exactly as written, and lower-case column names.
+
+    Lines end with a line feed.  As a value may hold one, a file cannot be cut
+    and is read by one task; large deliveries should come in many files.
+    """
+    return normalize_names(spark.read.options(**CSV_FORMAT).option("inferSchema", "false").csv(path))
 
 
 def normalize_names(df: DataFrame) -> DataFrame:

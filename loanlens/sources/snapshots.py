@@ -12,14 +12,27 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MONTH = "snapshot_date"
 
 
-def _months_present(df: DataFrame, month_col: str) -> set:
-    # Month keys only: Catalyst prunes this to the month column, and the
-    # result has one row per month, so it is small by construction.
-    return {str(r[0]) for r in df.select(month_col).distinct().collect()}
+def _file_system(spark: SparkSession, path: str):
+    """(Hadoop file system, path object) of a path, wherever it is stored."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def names_in(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    fs, hpath = _file_system(spark, path)
+    return {f.getPath().getName() for f in fs.listStatus(hpath)} if fs.exists(hpath) else set()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job made itself."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
 
 
 def _clear_months(spark: SparkSession, df: DataFrame, path: str, month_col: str, months) -> None:
@@ -41,24 +54,26 @@ def write_snapshots(
     that has no rows in ``df`` is replaced by an empty month.
     """
     spark = df.sparkSession
-    months = {str(m) for m in months} if months is not None else None
-    if months is not None:
+    months = {str(m) for m in months} if months is not None else set()
+    if months:
         df = df.where(F.col(month_col).isin(sorted(months)))
+
+    def files() -> dict[str, set[str]]:
+        return {m: names_in(spark, f"{path.rstrip('/')}/{month_col}={m}") for m in months}
+
+    before = files()
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)
         .parquet(path)
     )
-    if months:
-        missing = months - _months_present(df, month_col)
-        _clear_months(spark, df, path, month_col, missing)
+    # Written files have new names, so a month whose files are the same got no rows.
+    _clear_months(spark, df, path, month_col, {m for m, names in files().items() if names == before[m]})
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -67,6 +82,13 @@ def read_all(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
+def read_as_text(spark: SparkSession, path: str, month_col: str = MONTH) -> DataFrame:
+    """All months of a table with the month as text, as it was delivered, instead of the type that its folders suggest."""
+    schema = read_all(spark, path).schema
+    schema[month_col].dataType = StringType()
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_month(spark: SparkSession, path: str, month, month_col: str = MONTH) -> DataFrame:
     """One month of a table, pruned to that partition."""
     return read_all(spark, path).where(F.col(month_col) == F.lit(month).cast("date"))
