@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import applications, inputs, silver
+from loanlens.plans import applications, drift, inputs, silver
 from loanlens.sources import feeds, warehouse
 
 LINEAGE = ["ingested_at"]
@@ -20,6 +20,28 @@ def application_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.application_join_counts(attr, fin, loan_rows)
 
 
+def application_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far applications get, from attributes to label, and where they drop out."""
+    return applications.application_coverage(
+        inputs.silver_attributes(spark, data_dir),
+        inputs.parsed_financials(spark, data_dir),
+        inputs.scores(spark, data_dir),
+        inputs.silver_ledger(spark, data_dir, keep=None),
+    )
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of each gold feature against the month that the model then in force was trained at."""
+    fin_feed = feeds.read_feed(spark, data_dir, "fin")
+    return drift.feature_drift(
+        inputs.silver_attributes(spark, data_dir),
+        silver.clean_financials(fin_feed),
+        silver.loan_type_wide(fin_feed, silver.loan_types_present(fin_feed)),
+        inputs.silver_clickstream(spark, data_dir),
+        inputs.registry(spark, data_dir),
+    )
+
+
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-month fill values for missing numeric features, integer columns truncated."""
     return applications.monthly_means(

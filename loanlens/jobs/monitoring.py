@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import strict_date
-from loanlens.plans import inputs, monitoring, registry, silver
+from loanlens.jobs.applications import feature_store
+from loanlens.operators import metrics
+from loanlens.plans import inputs, ledger, monitoring, registry, silver, stored_models
 from loanlens.sources import feeds, snapshots, warehouse
 
 AS_OF = "2024-12-01"
@@ -25,6 +27,11 @@ def performance_by_month(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
     return monitoring.performance_by_month(_preds(spark, data_dir), _labels(spark, data_dir), as_of)
 
 
+def score_calibration(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Predicted probabilities of each model version against the defaults known at ``as_of``, per score band."""
+    return monitoring.score_calibration(_preds(spark, data_dir), _labels(spark, data_dir), as_of)
+
+
 def approx_auc_by_month(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """AUC per scored month from binned score thresholds."""
     return monitoring.approx_auc_by_month(_preds(spark, data_dir), _labels(spark, data_dir), as_of)
@@ -153,3 +160,27 @@ def align_to_model(spark: SparkSession, data_dir: str, month: str = "2024-07-01"
     of_month = feed.where(strict_date("snapshot_date") == F.lit(month).cast("date"))
     fin = silver.clean_financials(of_month, keep=["_input_order"])
     return registry.align_to_features(fin, list(version["feature_cols"]))
+
+
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that raised each application's default score most, so that a declined customer can be told why."""
+    features = feature_store(spark, data_dir).checkpoint()
+    models = stored_models.stored_models(features, inputs.registry(spark, data_dir), feeds.read_table(spark, data_dir, feeds.MODEL_FILES))
+    return stored_models.score_reasons(features, models)
+
+
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC per month of every registered version over all past applications with an outcome."""
+    features = feature_store(spark, data_dir).checkpoint()
+    models = stored_models.stored_models(features, inputs.registry(spark, data_dir), feeds.read_table(spark, data_dir, feeds.MODEL_FILES))
+    lines = ledger.observed_loans(inputs.silver_ledger(spark, data_dir))
+    outcomes = lines.groupBy("customer_id", F.col("loan_start_date").alias("snapshot_date")).agg(F.max(ledger.dq.default_flag("dpd")).alias("label"))
+    by = ["training_date", "model_name", "snapshot_date"]
+    found = metrics.exact_auc(stored_models.backtest(features, outcomes, models), by, "label", "probability")
+    return found.select(
+        *by,
+        (F.col("pos") + F.col("neg")).alias("n"),
+        F.col("pos").alias("n_defaults"),
+        F.round("auc_raw", 4).alias("auc"),
+        (F.col("snapshot_date") <= F.col("training_date")).alias("seen"),
+    )

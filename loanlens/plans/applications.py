@@ -19,6 +19,7 @@ from loanlens.operators import asof, encode
 from loanlens.operators.quantiles import to_long
 from loanlens.operators.versions import greatest_per_key, least_per_key
 from loanlens.plans import silver
+from loanlens.plans.ledger import LABEL_MOB
 
 MONTH = "snapshot_date"
 KEY = ["customer_id", MONTH]
@@ -71,6 +72,28 @@ def application_join_counts(attr: DataFrame, fin: DataFrame, loan_rows: DataFram
     )
 
 
+def application_coverage(attr: DataFrame, fin: DataFrame, scores: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How many applications have attributes, financials, a score, a loan and a label, per month and combination.
+
+    An application is a customer and a month found in any of the tables; a loan
+    belongs to the month it started in.
+    """
+    flags = ["has_attributes", "has_financials", "has_score", "has_loan", "has_label"]
+
+    def seen(df: DataFrame, date: str, **found) -> DataFrame:
+        return df.select("customer_id", F.col(date).alias("application_date"), *[found.get(f, F.lit(False)).alias(f) for f in flags])
+
+    yes = F.lit(True)
+    rows = [
+        seen(attr, MONTH, has_attributes=yes),
+        seen(fin, MONTH, has_financials=yes),
+        seen(scores, MONTH, has_score=yes),
+        seen(ledger.where("loan_start_date IS NOT NULL"), "loan_start_date", has_loan=yes, has_label=F.col("mob") == LABEL_MOB),
+    ]
+    each = reduce(DataFrame.unionByName, rows).groupBy("customer_id", "application_date").agg(*[F.max(f).alias(f) for f in flags])
+    return each.groupBy("application_date", *flags).agg(F.count(F.lit(1)).alias("n_applications"))
+
+
 # --- fill values -----------------------------------------------------------------------
 
 

@@ -69,12 +69,15 @@ def first_label_per_customer(labels: DataFrame, as_of=None) -> DataFrame:
 # --- cohort reports ---------------------------------------------------------------
 
 
+def observed_loans(ledger: DataFrame, mob: int = LABEL_MOB) -> DataFrame:
+    """One line per loan: the latest version of its line at ``mob`` months on book."""
+    at_mob = ledger.where(F.col("mob") == mob).select("loan_id", "loan_start_date", "dpd", "ingested_at", "overdue_amt", "customer_id")
+    return _latest_line(at_mob, ["loan_id"])
+
+
 def cohort_default_rate(ledger: DataFrame, mob: int = LABEL_MOB, dpd: int = LABEL_DPD) -> DataFrame:
     """Default rate at ``mob`` months on book per origination month, one line per loan."""
-    at_mob = ledger.where(F.col("mob") == mob).select(
-        "loan_id", "loan_start_date", "dpd", "ingested_at", "overdue_amt"
-    )
-    per_loan = _latest_line(at_mob, ["loan_id"])
+    per_loan = observed_loans(ledger, mob)
     # One kept line per loan, so counting lines counts distinct loans.
     return (
         per_loan.groupBy(pz.month_start("loan_start_date").alias("cohort_month"))
@@ -169,6 +172,60 @@ def ledger_current_state(ledger: DataFrame) -> DataFrame:
     return merge_current_state(None, ledger).select(*CURRENT_STATE_COLS, "n_versions")
 
 
+# --- arrears and reconciliation -------------------------------------------------------
+
+
+def portfolio_at_risk(ledger: DataFrame, dpd: int = LABEL_DPD) -> DataFrame:
+    """Outstanding balance per month and the part owed by loans at least ``dpd`` days past due."""
+    lines = ledger.select("loan_id", MONTH, "ingested_at", "overdue_amt", "balance", "dpd")
+    kept = greatest_per_key(lines, ["loan_id", MONTH], [F.col(c) for c in ("ingested_at", "overdue_amt", "balance", "dpd")])
+    late = F.coalesce(F.sum(F.when(F.col("dpd") >= dpd, F.col("balance"))), F.lit(0.0))
+    sums = kept.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n_loans"), F.sum("balance").alias("balance"), late.alias("balance_30plus"))
+    return sums.withColumn("par30", F.round(F.try_divide(F.col("balance_30plus"), F.col("balance")), 4))
+
+
+def arrears_watchlist(ledger: DataFrame) -> DataFrame:
+    """Loans whose missed instalments grew in each of their last two ledger months."""
+    lines = ledger.select("loan_id", "customer_id", MONTH, "ingested_at", "installments_missed", "overdue_amt", "dpd")
+    order = [-F.unix_micros("ingested_at"), -F.col("overdue_amt"), -F.col("installments_missed"), F.col("customer_id")]
+    kept = least_per_key(lines, ["loan_id", MONTH], order)
+    # A loan has one kept line per month.
+    by_loan = Window.partitionBy("loan_id").orderBy(F.col(MONTH).desc())
+    last = kept.select(
+        "*",
+        F.row_number().over(by_loan).alias("place"),
+        F.lead("installments_missed", 1).over(by_loan).alias("before"),
+        F.lead("installments_missed", 2).over(by_loan).alias("missed_before"),
+    ).where("place = 1 AND installments_missed > before AND before > missed_before")
+    return last.select("loan_id", "customer_id", MONTH, "installments_missed", "missed_before", "overdue_amt", "dpd")
+
+
+def ledger_reconciliation(ledger: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Ledger lines whose balance or arrears do not follow from the line a month before.
+
+    A payment lowers the balance; arrears grow by what falls due and shrink by
+    what is paid; neither falls below zero.
+    """
+    amounts = ["overdue_amt", "balance", "paid_amt", "due_amt"]
+    lines = ledger.select("loan_id", MONTH, "ingested_at", *amounts)
+    kept = greatest_per_key(lines, ["loan_id", MONTH], [F.col("ingested_at"), *map(F.col, amounts)])
+    following = F.add_months(MONTH, 1)
+    # The last days of a month have no counterpart in a shorter one.
+    earlier = kept.where(F.dayofmonth(following) == F.dayofmonth(MONTH)).select(
+        "loan_id", following.alias(MONTH), F.col("balance").alias("_balance"), F.col("overdue_amt").alias("_overdue")
+    )
+    checked = kept.join(earlier, ["loan_id", MONTH]).select(
+        "loan_id",
+        MONTH,
+        "balance",
+        F.greatest(F.col("_balance") - F.col("paid_amt"), F.lit(0.0)).alias("expected_balance"),
+        "overdue_amt",
+        F.greatest(F.col("_overdue") + F.col("due_amt") - F.col("paid_amt"), F.lit(0.0)).alias("expected_overdue"),
+    )
+    off = [F.abs(F.col(a) - F.col(b)) > tolerance for a, b in (("balance", "expected_balance"), ("overdue_amt", "expected_overdue"))]
+    return checked.where(off[0] | off[1])
+
+
 # --- quarantine -------------------------------------------------------------------------
 
 LEDGER_AMOUNTS = ["loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"]

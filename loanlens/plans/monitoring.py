@@ -85,7 +85,7 @@ def matched_outcomes(preds: DataFrame, labels: DataFrame) -> DataFrame:
     flags = preds.groupBy(MONTH).agg(F.max(F.col("loan_id").isNotNull()).alias("_by_loan"))
     joined = preds.join(F.broadcast(flags), MONTH).join(first, "customer_id")
     return joined.where(~F.col("_by_loan") | (F.col("loan_id") == F.col("label_loan_id"))).select(
-        MONTH, "customer_id", "prediction", "probability", "label", "label_date"
+        MONTH, "customer_id", "prediction", "probability", "label", "label_date", "model_name", "training_date"
     )
 
 
@@ -116,6 +116,30 @@ def approx_auc_by_month(preds: DataFrame, labels: DataFrame, as_of, places: int
     )
 
 
+def score_calibration(preds: DataFrame, labels: DataFrame, as_of) -> DataFrame:
+    """Predicted probabilities against actual defaults per model version and tenth of the probability.
+
+    ``captured`` is the share of the version's defaults in this band and those above.
+    """
+    known = matched_outcomes(preds, labels).where((F.col("label_date") <= _date(as_of)) & F.col("probability").between(0, 1))
+    band = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
+    version = ["model_name", "training_date"]
+    bands = known.groupBy(*version, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("probability").alias("mean"), F.sum("label").alias("defaults")
+    )
+    # A version has ten bands at most.
+    above = Window.partitionBy(*version).orderBy(F.col("band").desc())
+    captured = F.try_divide(F.sum("defaults").over(above), F.sum("defaults").over(Window.partitionBy(*version)))
+    return bands.select(
+        *version,
+        "band",
+        "n",
+        F.round("mean", 4).alias("mean_probability"),
+        F.round(F.col("defaults") / F.col("n"), 4).alias("default_rate"),
+        F.round(captured, 4).alias("captured"),
+    )
+
+
 # --- drift --------------------------------------------------------------------------------
 
 

@@ -34,6 +34,11 @@ _PARTS = {
     "silver_ledger": ["silver_ledger_lines"],
     "silver_attributes": ["silver_attributes_rows"],
     "customer_current_profile": ["silver_attributes_rows"],
+    "portfolio_at_risk": ["silver_ledger_lines"],
+    "arrears_watchlist": ["silver_ledger_lines"],
+    "ledger_reconciliation": ["silver_ledger_lines"],
+    "application_coverage": ["silver_ledger_lines", "silver_attributes_rows"],
+    "score_calibration": ["silver_ledger_lines"],
 }
 
 

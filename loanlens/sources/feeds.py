@@ -40,6 +40,7 @@ SILVER_SOURCES = {
 SCORES = "loan_scores"
 REGISTRY = "model_versions"
 MONITOR_LOG = "monitor_log"
+MODEL_FILES = "model_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
