@@ -79,13 +79,13 @@ def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold features per customer and application month."""
-    fin_feed = feeds.read_feed(spark, data_dir, "fin")
+    fin_feed = silver.with_delivery(feeds.read_feed(spark, data_dir, "fin"))
     vocab = silver.loan_types_present(fin_feed)
     warehouse.ensure_checkpoint_dir(spark)
     return applications.feature_store(
         inputs.silver_attributes(spark, data_dir, keep=LINEAGE),
-        silver.clean_financials(fin_feed, keep=LINEAGE),
-        silver.loan_type_wide(fin_feed, vocab, keep=LINEAGE),
+        silver.clean_financials(fin_feed, keep=silver.DELIVERY),
+        silver.loan_type_wide(fin_feed, vocab, keep=silver.DELIVERY),
         inputs.silver_clickstream(spark, data_dir),
         checkpoint=True,
     )

@@ -155,10 +155,10 @@ def score_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_to_model(spark: SparkSession, data_dir: str, month: str = "2024-07-01") -> DataFrame:
     """A month's financial rows projected on the feature list of the model in force."""
     version = registry.require_version(inputs.registry(spark, data_dir), month)
-    feed = feeds.read_feed(spark, data_dir, "fin").withColumn("_input_order", F.monotonically_increasing_id())
+    feed = registry.in_input_order(feeds.read_feed(spark, data_dir, "fin"))
     # Caps are per month, so cleaning the month alone gives the same rows.
     of_month = feed.where(strict_date("snapshot_date") == F.lit(month).cast("date"))
-    fin = silver.clean_financials(of_month, keep=["_input_order"])
+    fin = silver.clean_financials(of_month, keep=registry.INPUT_ORDER)
     return registry.align_to_features(fin, list(version["feature_cols"]))
 
 

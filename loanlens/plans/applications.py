@@ -214,8 +214,14 @@ def merge_current_profile(current: DataFrame | None, updates: DataFrame) -> Data
 
 
 def latest_delivery(df: DataFrame) -> DataFrame:
-    """One row per (customer, month): the latest delivery, ties broken by the row contents."""
-    return greatest_per_key(df, KEY, [F.col("ingested_at")]).drop("ingested_at")
+    """One row per (customer, month): the latest delivery.
+
+    Of deliveries that arrived at the same instant the one with the greatest
+    ``delivery`` wins, where the table has that column, so that tables made from
+    the same delivered rows agree on the row; else the row contents decide.
+    """
+    lineage = [c for c in silver.DELIVERY if c in df.columns]
+    return greatest_per_key(df, KEY, [F.col(c) for c in lineage]).drop(*lineage)
 
 
 def click_history_as_of(clicks: DataFrame, anchors: DataFrame, anchor_date: str) -> DataFrame:

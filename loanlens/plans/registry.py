@@ -101,11 +101,23 @@ def score_model_audit(preds: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def align_to_features(fin: DataFrame, feature_cols: list[str], order_key: str = "_input_order") -> DataFrame:
-    """Long form of each financial row projected on a feature list: absent or NULL features are 0."""
+#: Where a row stands in the delivered files, however these are split for reading.
+INPUT_ORDER = ["_file", "_row"]
+
+
+def in_input_order(feed: DataFrame) -> DataFrame:
+    """A Parquet table with the place of each row in its files."""
+    return feed.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def align_to_features(fin: DataFrame, feature_cols: list[str]) -> DataFrame:
+    """Long form of each financial row projected on a feature list: absent or NULL features are 0.
+
+    Rows are numbered by customer, then input order.
+    """
     numeric = [c for c in silver.FIN_NUMERIC if c in fin.columns]
     values = F.create_map(*[x for c in numeric for x in (F.lit(c), F.col(c).cast("double"))])
-    numbered = global_row_number(fin, [F.col("customer_id"), F.col(order_key)])
+    numbered = global_row_number(fin, [F.col(c) for c in ("customer_id", *INPUT_ORDER)])
     feats = F.array(*[F.lit(f) for f in feature_cols]) if feature_cols else F.array().cast("array<string>")
     exploded = numbered.select("customer_id", "row_number", values.alias("_v"), F.posexplode(feats).alias("_p", "feature"))
     return exploded.select(

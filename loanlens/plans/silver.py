@@ -125,6 +125,16 @@ def _extra(df: DataFrame, keep) -> list[Column]:
     return [F.col(c) for c in (keep or []) if c in df.columns]
 
 
+#: Lineage that tells deliveries of one key apart: when a row arrived, and a digest of its text.
+DELIVERY = ["ingested_at", "delivery"]
+
+
+def with_delivery(feed: DataFrame) -> DataFrame:
+    """The feed with the column ``delivery``, which equal text gives the same value."""
+    text = [F.col(c) for c in sorted(feed.columns) if c not in DELIVERY]
+    return feed.withColumn("delivery", F.xxhash64(*text))
+
+
 def valid_month_rows(feed: DataFrame) -> DataFrame:
     """Rows whose snapshot_date text is exactly a valid date; others are left out."""
     return feed.where(pz.is_strict_date("snapshot_date"))
