@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.plans import inputs, pipeline, profiling, training
+from loanlens.plans import inputs, pipeline, profiling, training, silver
 from loanlens.sources import snapshots
 
 MONTHS = ["2023-06-01", "2023-07-01", "2023-08-01"]
@@ -23,7 +23,7 @@ def _table(spark, root, name, cols=None):
 def builds(spark, tiny_dir):
     one_run = tempfile.mkdtemp(prefix="loanlens-range-")
     pipeline.build_months(spark, tiny_dir, one_run, MONTHS)
-    vocab = sorted(snapshots.read_all(spark, f"{one_run}/silver/loan_type").drop("customer_id", "snapshot_date", "ingested_at").columns)
+    vocab = sorted(snapshots.read_all(spark, f"{one_run}/silver/loan_type").drop("customer_id", "snapshot_date", *silver.DELIVERY).columns)
     by_month = tempfile.mkdtemp(prefix="loanlens-monthly-")
     from loanlens.operators import encode
     from loanlens.plans import applications
