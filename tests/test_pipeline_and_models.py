@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.plans import inputs, pipeline, profiling, training, silver
+from loanlens.plans import inputs, pipeline, profiling, silver, training
 from loanlens.sources import snapshots
 
 MONTHS = ["2023-06-01", "2023-07-01", "2023-08-01"]
