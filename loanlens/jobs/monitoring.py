@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.parsing import strict_date
 from loanlens.jobs.applications import feature_store
 from loanlens.operators import metrics
-from loanlens.plans import inputs, ledger, monitoring, registry, silver, stored_models
+from loanlens.plans import applications, inputs, ledger, monitoring, registry, silver, stored_models
 from loanlens.sources import feeds, snapshots, warehouse
 
 AS_OF = "2024-12-01"
@@ -32,6 +32,12 @@ def score_calibration(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     return monitoring.score_calibration(_preds(spark, data_dir), _labels(spark, data_dir), as_of)
 
 
+def score_fairness(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How often each model version wrongly rejects or accepts customers, by age group and occupation."""
+    attributes = applications.latest_delivery(inputs.silver_attributes(spark, data_dir, keep=inputs.LINEAGE))
+    return monitoring.score_fairness(_preds(spark, data_dir), _labels(spark, data_dir), attributes, as_of)
+
+
 def approx_auc_by_month(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """AUC per scored month from binned score thresholds."""
     return monitoring.approx_auc_by_month(_preds(spark, data_dir), _labels(spark, data_dir), as_of)

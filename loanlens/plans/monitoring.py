@@ -140,6 +140,31 @@ def score_calibration(preds: DataFrame, labels: DataFrame, as_of) -> DataFrame:
     )
 
 
+def score_fairness(preds: DataFrame, labels: DataFrame, attributes: DataFrame, as_of) -> DataFrame:
+    """Wrong rejections and acceptances of each model version by age group and occupation.
+
+    ``attributes`` has one row at most per customer and month.  Each matched
+    prediction counts once in either dimension; a customer without the value
+    there belongs to the group ``unknown``.
+    """
+    known = matched_outcomes(preds, labels).where(F.col("label_date") <= _date(as_of))
+    decade = (F.floor(F.col("age") / 10) * 10).cast("string")
+    groups = [
+        F.struct(F.lit(name).alias("dimension"), F.coalesce(value, F.lit("unknown")).alias("group_value"))
+        for name, value in (("age", decade), ("occupation", F.col("occupation")))
+    ]
+    members = known.join(attributes, ["customer_id", MONTH], "left").select(
+        "model_name", "training_date", F.inline(F.array(*groups)), "prediction", "label"
+    )
+    return members.groupBy("model_name", "training_date", "dimension", "group_value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.round(F.avg("prediction"), 4).alias("predicted_rate"),
+        F.round(F.avg("label"), 4).alias("default_rate"),
+        F.round(F.avg(F.when(F.col("label") == 0, F.col("prediction"))), 4).alias("false_positive_rate"),
+        F.round(F.avg(F.when(F.col("label") == 1, 1 - F.col("prediction"))), 4).alias("false_negative_rate"),
+    )
+
+
 # --- drift --------------------------------------------------------------------------------
 
 

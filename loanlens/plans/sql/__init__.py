@@ -39,6 +39,7 @@ _PARTS = {
     "ledger_reconciliation": ["silver_ledger_lines"],
     "application_coverage": ["silver_ledger_lines", "silver_attributes_rows"],
     "score_calibration": ["silver_ledger_lines"],
+    "score_fairness": ["silver_ledger_lines", "silver_attributes_rows"],
 }
 
 

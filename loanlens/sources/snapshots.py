@@ -8,6 +8,7 @@ as a rerun that found nothing must not leave stale rows behind.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 MONTH = "snapshot_date"
+#: Folder value of rows without a month.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+#: Characters that Spark writes as % and their code in the folder names of partitions.
+ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -35,11 +40,16 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _month_folder(path: str, month_col: str, month: str) -> str:
+    """Folder that Spark gives to one month."""
+    return f"{path.rstrip('/')}/{month_col}={ESCAPED.sub(lambda c: f'%{ord(c[0]):02X}', month)}"
+
+
 def _clear_months(spark: SparkSession, df: DataFrame, path: str, month_col: str, months) -> None:
     """Overwrite the given months' partition folders with no rows (Spark's own path overwrite)."""
     empty = df.where(F.lit(False)).drop(month_col)
     for m in sorted(months):
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{month_col}={m}")
+        empty.write.mode("overwrite").parquet(_month_folder(path, month_col, m))
 
 
 def write_snapshots(
@@ -51,15 +61,17 @@ def write_snapshots(
     """Replace the months of ``df`` in the table at ``path``; keep all other months.
 
     ``months`` lists months that this write is responsible for: any of them
-    that has no rows in ``df`` is replaced by an empty month.
+    that has no rows in ``df`` is replaced by an empty month.  None stands for
+    the rows without a month.
     """
     spark = df.sparkSession
-    months = {str(m) for m in months} if months is not None else set()
+    months = {NO_MONTH if m is None else str(m) for m in months} if months is not None else set()
     if months:
-        df = df.where(F.col(month_col).isin(sorted(months)))
+        inside = F.col(month_col).isin(sorted(months - {NO_MONTH}))
+        df = df.where(inside | F.col(month_col).isNull() if NO_MONTH in months else inside)
 
     def files() -> dict[str, set[str]]:
-        return {m: names_in(spark, f"{path.rstrip('/')}/{month_col}={m}") for m in months}
+        return {m: names_in(spark, _month_folder(path, month_col, m)) for m in months}
 
     before = files()
     (
