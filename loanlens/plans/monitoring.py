@@ -85,7 +85,7 @@ def matched_outcomes(preds: DataFrame, labels: DataFrame) -> DataFrame:
     flags = preds.groupBy(MONTH).agg(F.max(F.col("loan_id").isNotNull()).alias("_by_loan"))
     joined = preds.join(F.broadcast(flags), MONTH).join(first, "customer_id")
     return joined.where(~F.col("_by_loan") | (F.col("loan_id") == F.col("label_loan_id"))).select(
-        MONTH, "customer_id", "prediction", "probability", "label", "label_date", "model_name", "training_date"
+        *[c for c in preds.columns if c != "loan_id"], "label", "label_date"
     )
 
 
