@@ -196,14 +196,39 @@ def temporal_split(rows: DataFrame, order: list[Column], train_share: float = 0.
     """First floor(share * n) rows in ``order`` are train, the rest test."""
     numbered = global_row_number(rows, order, name="_rn")
     # The row count is one scalar; the cut is a literal in the plan.
-    cut = int(numbered.count() * train_share)
-    return numbered.select(
-        *rows.columns, F.when(F.col("_rn") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test")).alias("split")
-    )
+    return _split_at(numbered, int(numbered.count() * train_share)).drop("_rn")
+
+
+def _split_at(numbered: DataFrame, cut: int) -> DataFrame:
+    return numbered.withColumn("split", F.when(F.col("_rn") <= F.lit(cut), "train").otherwise("test"))
+
+
+def temporal_split_by_month(rows: DataFrame, order: list[Column], train_share: float = 0.8) -> DataFrame:
+    """The same split for an ``order`` that starts with the month.
+
+    Row counts show which month holds the cut, and only its rows are ranked.
+    """
+    # One row per month; rows without a month come first, as in Spark's order.
+    sizes = sorted(rows.groupBy(MONTH).count().collect(), key=lambda r: (r[0] is not None, r[0]))
+    left = int(sum(n for _, n in sizes) * train_share)
+    whole = []  # months that are train from their first row to their last
+    for month, n in sizes:
+        if n > left:
+            break
+        whole.append(month)
+        left -= n
+    undated = F.col(MONTH).isNull()
+    in_whole = F.when(undated, F.lit(None in whole)).otherwise(F.col(MONTH).isin([m for m in whole if m is not None]))
+    split = rows.withColumn("split", F.when(in_whole, "train").otherwise("test"))
+    if not left:
+        return split
+    held = F.col(MONTH).eqNullSafe(F.lit(month))
+    ranked = _split_at(global_row_number(rows.where(held), order, name="_rn"), left).drop("_rn")
+    return split.where(~held).unionByName(ranked)
 
 
 def training_split(fin: DataFrame, labels: DataFrame, as_of) -> DataFrame:
     """Labelled training rows up to ``as_of``, split by time (first 80 percent train)."""
     pairs = training_pairs(fin, labels, as_of).select("customer_id", "loan_id", MONTH, "label_date", "label")
     order = [F.col(MONTH), F.col("customer_id"), F.col("label_date"), F.col("loan_id"), F.col("label")]
-    return temporal_split(pairs, order)
+    return temporal_split_by_month(pairs, order)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators.encode import level_counts, collect_vocabulary, fit_vocabulary
 from loanlens.operators.ordering import global_row_number
-from loanlens.plans.profiling import temporal_split
+from loanlens.plans.profiling import temporal_split, temporal_split_by_month
 
 
 def _rows(spark, n):
@@ -25,6 +28,17 @@ def test_split_puts_the_first_four_fifths_in_training(spark):
     assert sides["train"].high < sides["test"].low
 
 
+@pytest.mark.parametrize("sizes", [[3, 7, 5], [4, 4, 2], [1, 1, 1, 1, 1], [5], [0], [1, 20]])
+@pytest.mark.parametrize("undated", [0, 2, 40])
+def test_ranking_one_month_gives_the_same_split(spark, sizes, undated):
+    dates = [None] * undated + [dt.date(2024, 1 + m, 1) for m, n in enumerate(sizes) for _ in range(n)]
+    rows = spark.createDataFrame([(d, i * 7 % 11) for i, d in enumerate(dates)], "snapshot_date date, x int")
+    order = [F.col("snapshot_date"), F.col("x")]
+    got, want = temporal_split_by_month(rows, order), temporal_split(rows, order)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_vocabulary_has_no_level_limit(spark):
     levels = spark.range(10_500).select(F.format_string("v%05d", "id").alias("c"))
     assert len(collect_vocabulary(fit_vocabulary(level_counts(levels, ["c"])))["c"]) == 10_500
