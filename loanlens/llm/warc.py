@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens.llm.near_dedup import sent_if_few
 from loanlens.sources.warehouse import ensure_checkpoint_dir
 
 MAGIC = "WARC/1.1\r\n"
@@ -25,7 +26,7 @@ MAGICS = (MAGIC, "WARC/1.0\r\n")
 END = "\r\n\r\n"
 #: Payloads of at least this many bytes are stored once.
 LEAST_REVISIT = 1000
-#: Up to this many repeated payloads, their list is sent to every task; a longer one is joined by shuffling.
+#: Rows of a list of file parts that are sent to every task at once.
 SMALL = 1_000_000
 
 
@@ -42,8 +43,7 @@ def write_warc(pages: DataFrame, path: str, least: int = LEAST_REVISIT) -> None:
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     shared = rows.filter(F.col("size") >= least).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
     shared = shared.filter((F.col("n") > 1) & F.col("first").isNotNull()).select("digest", "first").checkpoint()
-    n_shared = shared.limit(SMALL + 1).count()
-    known = rows.join(F.broadcast(shared) if n_shared <= SMALL else shared, "digest", "left")
+    known = rows.join(sent_if_few(shared), "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
 
     def line(name: str, value: F.Column | str) -> F.Column:
@@ -143,8 +143,7 @@ def _entries(candidates: DataFrame) -> DataFrame:
     parts = candidates.groupBy("file", "block").agg(F.max("end").alias("end"), F.min("at").alias("first_at"))
     order = Window.partitionBy("file").orderBy("block")
     parts = parts.withColumn("base", F.sum("end").over(order) - F.col("end")).checkpoint()
-    # One row per part: a few for each file, so they are sent to every task.
-    placed = candidates.join(F.broadcast(parts.select("file", "block", "base")), ["file", "block"]).select(
+    placed = candidates.join(sent_if_few(parts.select("file", "block", "base")), ["file", "block"]).select(
         "file", "block", (F.col("base") + F.col("at")).alias("pos"), (F.col("base") + F.col("leaves")).alias("to")
     ).checkpoint()
     jumps = placed.filter("to IS NOT NULL").select("file", "pos", "to")
@@ -226,7 +225,11 @@ def _merged(batches: Iterator[pa.RecordBatch], magic: str) -> Iterator[pa.Record
 def _on_chain(chunks: DataFrame, candidates: DataFrame, magic: str) -> DataFrame:
     """The records of all files that start with this mark."""
     entries = _entries(candidates).checkpoint()
-    found = chunks.join(F.broadcast(entries), ["file", "block"]).select("file", "block", "chunk", "base", "entry", "next_entry")
+    # A shuffle would lose the order of the chunks, so a list of parts too long to send is sent in groups of files.
+    n_groups = entries.count() // SMALL + 1
+    group = F.pmod(F.xxhash64("file"), F.lit(n_groups))
+    groups = [chunks.filter(group == n).join(F.broadcast(entries.filter(group == n)), ["file", "block"]) for n in range(n_groups)]
+    found = reduce(DataFrame.unionByName, groups).select("file", "block", "chunk", "base", "entry", "next_entry")
     found = found.mapInArrow(lambda batches: _records(batches, magic), f"{RECORD_TYPES}, {PIECE_TYPES}")
     records = found.filter("file IS NULL").select(*RECORD.names)
     if not entries.filter("base > 0").limit(1).count():

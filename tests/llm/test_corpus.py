@@ -108,8 +108,9 @@ def test_pruned_search_equals_full_scores():
         assert items.tolist() == np.flatnonzero(full >= decontamination.THRESHOLD).tolist() and np.allclose(scores, full[items])
 
 
-@pytest.mark.parametrize("split", [None, 2000])
-def test_archives_survive_record_marks_in_payloads(spark, tmp_path, split):
+@pytest.mark.parametrize("split, parts_sent", [(None, warc.SMALL), (2000, warc.SMALL), (2000, 4)])
+def test_archives_survive_record_marks_in_payloads(spark, tmp_path, monkeypatch, split, parts_sent):
+    monkeypatch.setattr(warc, "SMALL", parts_sent)
     # Payloads made up to look like records of their own.
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     big = "é" * 700
