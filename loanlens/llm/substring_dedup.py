@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.identity import with_ids
+from loanlens.llm.near_dedup import sent_if_few
 from loanlens.llm.words import U64, WordHasher, ngrams, texts_in_pieces
 from loanlens.sources.warehouse import ensure_checkpoint_dir
 
@@ -162,8 +163,8 @@ def windows(docs: DataFrame, n_buckets: int) -> DataFrame:
 def _copies(docs: DataFrame) -> DataFrame:
     """Ids of documents whose whole text also belongs to a smaller id."""
     marks = docs.select("id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), F.col("text")).alias("b")).checkpoint()
-    first = marks.groupBy("a", "b").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return marks.join(first, ["a", "b"]).filter("id > first").select("id").distinct()
+    first = marks.groupBy("a", "b").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n").checkpoint()
+    return marks.join(sent_if_few(first), ["a", "b"]).filter("id > first").select("id").distinct()
 
 
 def kept_words(text: Column | str, places: Column | str, copy: Column | str) -> Column:
