@@ -54,7 +54,8 @@ def grouped_quantile(
     long = to_long(df, cols, by)
     keys = [*by, "column_name"]
     if exact:
-        counts = long.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("k"))
+        # NULLs count 0, but keep groups that have no values.
+        counts = long.groupBy(*keys, "value").agg(F.count("value").alias("k"))
         per_group = Window.partitionBy(*keys)
         running = per_group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = counts.select(
@@ -63,22 +64,14 @@ def grouped_quantile(
             F.sum("k").over(running).alias("cum"),
             F.sum("k").over(per_group).alias("n"),
         )
-        caps = (
-            ranked.where(_at_least(F.col("cum"), F.col("n"), q))
-            .groupBy(*keys)
-            .agg(F.min_by("value", "cum").alias("cap"), F.min("cum").alias("cum_at_cap"), F.first("n").alias("n"))
-            .select(*keys, "cap", (F.col("n") - F.col("cum_at_cap")).alias("n_capped"))
-        )
-        totals = long.groupBy(*keys).agg(F.count("value").alias("n_values"))
-        out = totals.join(caps, on=keys, how="left")
-        return out.select(
-            *keys,
-            "n_values",
-            "cap",
-            F.when(F.col("n_values") > 0, F.coalesce("n_capped", F.lit(0))).otherwise(F.lit(0)).cast("long").alias(
-                "n_capped"
-            ),
+        reached = F.col("value").isNotNull() & _at_least(F.col("cum"), F.col("n"), q)
+        caps = ranked.groupBy(*keys).agg(
+            F.max("n").alias("n_values"),
+            F.min(F.when(reached, F.col("value"))).alias("cap"),
+            F.min(F.when(reached, F.col("cum"))).alias("cum_at_cap"),
         )
+        n_capped = F.coalesce(F.col("n_values") - F.col("cum_at_cap"), F.lit(0)).cast("long")
+        return caps.select(*keys, "n_values", "cap", n_capped.alias("n_capped"))
     agg = long.groupBy(*keys).agg(
         F.count("value").alias("n_values"),
         F.percentile_approx("value", q, accuracy).alias("cap"),
