@@ -282,5 +282,4 @@ def feature_store(
         months_total,
     )
     encoded = encode.one_hot(shaped, vocabulary)
-    history = click_history_as_of(clicks, encoded.select(*KEY), MONTH)
-    return encoded.join(history.drop("n_months"), KEY, "left")
+    return click_history_as_of(clicks, encoded, MONTH).drop("n_months")
