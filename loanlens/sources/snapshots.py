@@ -89,9 +89,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _one_file_per_month(spark: SparkSession, path: str) -> list[str]:
+    """One data file of each month folder; none if the table has no such folders."""
+    fs, hpath = _file_system(spark, path)
+    found = []
+    for folder in fs.listStatus(hpath) if fs.exists(hpath) else []:
+        if folder.isDirectory() and "=" in folder.getPath().getName():
+            files = fs.listFiles(folder.getPath(), True)
+            while files.hasNext():
+                file = files.next().getPath()
+                if not file.getName().startswith(("_", ".")):
+                    found.append(file.toString())
+                    break
+    return found
+
+
 def read_all(spark: SparkSession, path: str) -> DataFrame:
-    """All months of a table; columns that differ between months are merged by name."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    """All months of a table; columns that differ between months are merged by name.
+
+    The files of one month have the same columns, so one of each month tells
+    them, however many files there are.
+    """
+    merged = spark.read.option("mergeSchema", True)
+    files = _one_file_per_month(spark, path)
+    if not files:
+        return merged.parquet(path)
+    return spark.read.schema(merged.option("basePath", path).parquet(*files).schema).parquet(path)
 
 
 def read_as_text(spark: SparkSession, path: str, month_col: str = MONTH) -> DataFrame:
