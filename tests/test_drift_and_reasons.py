@@ -69,6 +69,12 @@ def test_feature_drift_matches_plain_joins(spark, odd_dir):
             assert month != at or r.psi == 0
 
 
+def test_feature_drift_compares_stored_counts(spark, tiny_dir):
+    """The feeds are read while bins are counted, not again for every side of every comparison."""
+    plan = app_jobs.feature_drift_by_month(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+
+
 def stump(tree: int, feature: str, threshold: float, low: float, high: float) -> list[dict]:
     leaf = lambda node, value: {"tree": tree, "node": node, "feature": None, "threshold": None, "left": None, "right": None, "value": value}
     inner = {"tree": tree, "node": 0, "feature": feature, "threshold": threshold, "left": 1, "right": 2, "value": None}
