@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.jobs import training as train_jobs
 from loanlens.plans import inputs, pipeline, profiling, silver, training
 from loanlens.sources import snapshots
 
@@ -109,3 +110,16 @@ def test_models_score_in_range_and_reload_identically(spark):
 def test_champion_ties_go_to_earlier_candidate():
     results = [{"model_name": "a", "auc": 0.71}, {"model_name": "b", "auc": 0.71}, {"model_name": "c", "auc": 0.70}]
     assert training.champion(results)["model_name"] == "a"
+
+
+def test_importance_profile_fits_on_stored_rows(spark, tiny_dir, monkeypatch):
+    """A forest reads its rows several times, so they must not be worked out from the feeds each time."""
+    plans = []
+
+    def importances(rows, cols, balanced):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return [(c, 0.0) for c in cols]
+
+    monkeypatch.setattr(training, "forest_importances", importances)
+    assert train_jobs.importance_profile(spark, tiny_dir).count() == 15
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "FileScan" not in plans[0]
