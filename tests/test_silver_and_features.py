@@ -125,6 +125,17 @@ def test_history_as_of_is_inclusive_and_ignores_later_events(spark):
     assert (rows["L3"].n_rows, rows["L3"].avg_fe_1) == (0, None)
 
 
+def test_events_move_to_the_anchor_they_lead_up_to(spark):
+    """A key's history shrinks to its anchor dates, and events that no anchor looks back on are gone."""
+    events = [("c1", 1), ("c1", 2), ("c1", 3), ("c1", 5), ("c1", 6), ("c1", None), ("c2", 1), (None, 1), ("c3", 1)]
+    anchors = [("c1", 2), ("c1", 2), ("c1", 5), ("c1", None), (None, 4), ("c3", None)]
+    moved = asof.moved_to_anchors(
+        spark.createDataFrame(events, "customer_id string, month int"), spark.createDataFrame(anchors, "customer_id string, start int"), "customer_id", "month", "start"
+    )
+    got = {(r.customer_id, r.month): r["count"] for r in moved.groupBy("customer_id", "month").count().collect()}
+    assert got == {("c1", 2): 3, ("c1", 5): 2, (None, 4): 1}
+
+
 def test_click_history_matches_brute_force(spark, tiny_dir):
     from loanlens.plans import inputs
 
