@@ -123,3 +123,20 @@ def test_importance_profile_fits_on_stored_rows(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(training, "forest_importances", importances)
     assert train_jobs.importance_profile(spark, tiny_dir).count() == 15
     assert len(plans) == 1 and "Exchange" not in plans[0] and "FileScan" not in plans[0]
+
+
+def test_candidates_are_fitted_on_stored_vectors(spark, monkeypatch):
+    """Fits read their rows many times, so vectors must not be built from the columns each time."""
+    rows = [(f"c{i}", i % 2, float(i), "train" if i < 8 else "test") for i in range(10)]
+    frame = spark.createDataFrame(rows, "customer_id string, label int, x double, split string")
+    plans = []
+
+    def fit(name, train, test):
+        plans.extend(part._jdf.queryExecution().executedPlan().toString() for part in (train, test))
+        return None, {"auc": 0.5}
+
+    monkeypatch.setattr(train_jobs, "prepared_split", lambda *_: (frame, ["x"]))
+    monkeypatch.setattr(training, "select_features", lambda train, cols: (cols, [("x", 1.0)]))
+    monkeypatch.setattr(training, "fit_candidate", fit)
+    train_jobs.compare_candidates(spark, "")
+    assert len(plans) == 6 and all("Scan ExistingRDD" in p and "Project" not in p for p in plans)
