@@ -140,3 +140,7 @@ def test_candidates_are_fitted_on_stored_vectors(spark, monkeypatch):
     monkeypatch.setattr(training, "fit_candidate", fit)
     train_jobs.compare_candidates(spark, "")
     assert len(plans) == 6 and all("Scan ExistingRDD" in p and "Project" not in p for p in plans)
+
+
+def test_deep_forest_keeps_the_nodes_of_its_rows(spark):
+    assert training.estimator("random_forest", 1).getCacheNodeIds()
