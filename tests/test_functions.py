@@ -35,6 +35,11 @@ def test_strict_date(spark):
     assert got == [dt.date(2023, 7, 1), None, None, None, None, None]
 
 
+def test_strict_date_takes_exact_text_only(spark):
+    got = _one(spark, ["2024-02-29", "2024-02-29\n", " 2024-02-29", "2024-02-29 ", "2023-02-29", "2024-13-01"], parsing.strict_date("s"))
+    assert got == [dt.date(2024, 2, 29), None, None, None, None, None]
+
+
 def test_duration_and_category(spark):
     df = spark.createDataFrame(
         [("10 Years and 9 Months", "High_spent_Small_value_payments"), ("10 Years", "junk"), ("NA", None)],
