@@ -144,3 +144,37 @@ def test_candidates_are_fitted_on_stored_vectors(spark, monkeypatch):
 
 def test_deep_forest_keeps_the_nodes_of_its_rows(spark):
     assert training.estimator("random_forest", 1).getCacheNodeIds()
+
+
+def test_features_are_selected_on_vectors_built_once(spark, monkeypatch):
+    """Filters and forest share one stored set of vectors, and each filter drops what it should."""
+    # Made-up columns: b repeats a, c hardly varies, d and e are independent of a.
+    rows = [(float(i), 2.0 * i + 1, 1.0, float(i * 7 % 11), None if i % 5 else 3.0, int(i > 30)) for i in range(60)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double, label int")
+    built = []
+    store = training.stored_vectors
+    monkeypatch.setattr(training, "stored_vectors", lambda rows, cols: built.append(list(cols)) or store(rows, cols))
+    chosen, ranked = training.select_features(df, ["a", "b", "c", "d", "e"])
+    assert chosen[0] == "a" and sorted(chosen) == ["a", "d", "e"]
+    assert built == [["a", "b", "c", "d", "e"]]
+    assert ranked == training.forest_importances(df, ["a", "d", "e"], balanced=True)
+
+
+def test_test_rows_are_dealt_over_all_tasks(spark):
+    """Test rows are the last in time order and lie in few partitions, which would leave most tasks idle."""
+    df = spark.range(800).coalesce(1).selectExpr("id % 2 AS label", "CAST(id AS double) AS x")
+    sizes = training.stored_vectors(df, ["x"], spread=True).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+    assert training.stored_vectors(df, ["x"]).rdd.getNumPartitions() == 1
+
+
+def test_candidates_score_the_test_rows_once(spark, monkeypatch):
+    """The metrics read the scores several times, so models must not score again each time."""
+    df = training.assemble(spark.range(100).selectExpr("id % 2 AS label", "CAST(id % 7 AS double) AS x"), ["x"])
+    plans = []
+    metrics = training.holdout_metrics
+    monkeypatch.setattr(
+        training, "holdout_metrics", lambda rows, name: plans.append(rows.storageLevel.useMemory) or metrics(rows, name)
+    )
+    _, row = training.fit_candidate("logistic_regression", df, df)
+    assert plans == [True] and 0 <= row["auc"] <= 1
